@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pizarra.sources.tables import cut_lineage
+
 
 def number_by_integer_key(df: DataFrame, group_by: Sequence[str], key: str,
                           name: str = "id", block_bits: int = 16) -> DataFrame:
@@ -48,16 +50,22 @@ def number_rows(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str |
     partition are contiguous. A row's number is its position in the partition
     minus the first position of its group there, plus the rows of its group in
     earlier partitions. The counts table has at most one row per partition and
-    group piece. Both branches read one range exchange, which Spark reuses.
+    group piece.
+
+    Range boundaries come from a sample, so two evaluations of the same plan
+    may cut the rows differently. The partitioned, positioned rows are
+    therefore checkpointed to the shared folder once, and both the counts and
+    the numbering read that one copy; it also survives the loss of an
+    executor.
     """
     group_by = list(group_by)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     keys = [F.col(c) for c in group_by] + order_cols
     n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = (df.repartitionByRange(n, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_pz_part", F.spark_partition_id())
-              .withColumn("_pz_pos", F.monotonically_increasing_id()))
+    ranged = cut_lineage(df.repartitionByRange(n, *keys)
+                         .sortWithinPartitions(*keys)
+                         .withColumn("_pz_part", F.spark_partition_id())
+                         .withColumn("_pz_pos", F.monotonically_increasing_id()))
     counts = ranged.groupBy("_pz_part", *group_by).agg(
         F.count(F.lit(1)).alias("_pz_n"), F.min("_pz_pos").alias("_pz_first"))
     before = Window.partitionBy(*group_by).orderBy("_pz_part").rowsBetween(

@@ -13,17 +13,14 @@ per-dataset summary is an aggregate with map-side partial aggregation.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from pizarra.functions import casts
 from pizarra.functions.sqltext import date_sql, number_sql
 from pizarra.operators.ids import number_by_integer_key, number_rows
-from pizarra.sources.tables import read_table, store_dir
+from pizarra.sources.datasets import store_new_datasets
+from pizarra.sources.tables import read_table, source_tag, store_dir
 
 NUMERIC_COLUMNS = ("temperatura", "valor", "latitud", "longitud")
 TEXT_COLUMNS = ("financiacion", "resultado")
@@ -67,36 +64,6 @@ def typed_readings(spark: SparkSession, base_dir: str, with_ids: bool = True) ->
     return numbered.select("dataset_id", "record_id", "row_no", *READING_COLUMNS)
 
 
-def _source_tag(base_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:16]
-
-
-def stored_dataset_ids(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).select("dataset_id").distinct()
-    except AnalysisException:
-        return None
-
-
-def store_new_datasets(typed: DataFrame, path: str) -> DataFrame:
-    """Write the datasets not stored yet under ``path``, partitioned by dataset_id.
-
-    A dataset already stored is refused, not rewritten. The write replaces
-    only the partitions it produces (dynamic overwrite), so a run resumed
-    after a stop rewrites its own partitions instead of duplicating lines,
-    and Spark's commit protocol removes the staging output of a failed write.
-    Returns the ids of the refused datasets.
-    """
-    spark = typed.sparkSession
-    existing = stored_dataset_ids(spark, path)
-    fresh = typed if existing is None else typed.join(existing, "dataset_id", "left_anti")
-    (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dataset_id").parquet(path))
-    if existing is None:
-        return spark.createDataFrame([], "dataset_id bigint")
-    return existing.join(typed.select("dataset_id").distinct(), "dataset_id", "left_semi")
-
-
 def load_csv_upload(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Load every CSV upload: infer and audit the types, then store the typed records.
 
@@ -104,7 +71,7 @@ def load_csv_upload(spark: SparkSession, base_dir: str, store: str | None = None
     Returns the stored typed records of the datasets in the input, so running
     the job twice gives the same rows.
     """
-    store = store or store_dir(spark, f"readings-{_source_tag(base_dir)}")
+    store = store or store_dir(spark, f"readings-{source_tag(base_dir)}")
     infer_upload_types(spark, base_dir).write.mode("overwrite").parquet(f"{store}/structure")
     audit_upload_casts(spark, base_dir).write.mode("overwrite").parquet(f"{store}/audit")
     typed = typed_readings(spark, base_dir)

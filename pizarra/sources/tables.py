@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 import uuid
 
@@ -51,3 +53,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a frame in the shared checkpoint folder (reliable checkpoint)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def source_tag(base_dir: str) -> str:
+    """A short stable name for a table folder, to keep stores of different sources apart."""
+    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:16]

@@ -31,7 +31,7 @@ def _norm(v):
         f = float(v)
         if math.isnan(f):
             return "nan"
-        return round(f, 6) + 0.0
+        return float(f"{f:.9g}") + 0.0
     if isinstance(v, int):
         return float(v)
     if isinstance(v, datetime.datetime):
@@ -41,7 +41,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in v.items())
+        return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     return v
