@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pizarra.functions import casts
 from pizarra.functions.sqltext import date_sql, number_sql
 from pizarra.operators.ids import number_by_integer_key, number_rows
+from pizarra.sources.csv import read_csv
 from pizarra.sources.datasets import store_new_datasets
 from pizarra.sources.tables import read_table, source_tag, store_dir
 
@@ -27,6 +28,18 @@ TEXT_COLUMNS = ("financiacion", "resultado")
 READING_COLUMNS = ("fecha", "temperatura", "financiacion", "resultado", "valor", "latitud", "longitud")
 
 
+RAW_LINE_COLUMNS = ("dataset_id", "row_no", *READING_COLUMNS)
+
+
+def read_uploaded_lines(spark: SparkSession, path: str, quote: str = "'") -> DataFrame:
+    """Read raw reading lines from CSV files with a header, columns by position.
+
+    Quoting with ``'`` keeps comma decimals such as '37,5' in one field.
+    """
+    df = read_csv(spark, path, names=RAW_LINE_COLUMNS, header=True, quote=quote)
+    return df.select(F.col("dataset_id").cast("bigint"), F.col("row_no").cast("bigint"), *READING_COLUMNS)
+
+
 def csv_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     return (read_table(spark, base_dir, "uploads")
             .where(F.col("file_kind") == "csv")
