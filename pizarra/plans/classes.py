@@ -13,6 +13,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pizarra.operators.graph import bipartite_components
 from pizarra.sources.tables import read_table, source_tag, store_dir
 
 PAIR = ["user_id", "activity_id"]
@@ -189,7 +190,7 @@ def _blank(c: Column) -> Column:
     return c.isNull() | (F.trim(c.cast("string")) == "")
 
 
-def _taken(users: DataFrame, column: str) -> Column:
+def _taken(column: str) -> Column:
     """True when a user with a smaller user_id has the same value, ignoring case and spaces."""
     return F.col(f"_pz_first_{column}") < F.col("user_id")
 
@@ -208,8 +209,8 @@ def validate_user_registrations(spark: SparkSession, base_dir: str) -> DataFrame
     too_young = F.coalesce(
         F.col("birthday") > F.add_months(F.to_date("created_at"), -12 * MIN_AGE_YEARS), F.lit(False))
     checks = [(required, "required"), (bad_email, "email_shape"), (too_young, "min_age"),
-              (F.coalesce(_taken(users, "email"), F.lit(False)), "email_taken"),
-              (F.coalesce(_taken(users, "username"), F.lit(False)), "username_taken")]
+              (F.coalesce(_taken("email"), F.lit(False)), "email_taken"),
+              (F.coalesce(_taken("username"), F.lit(False)), "username_taken")]
     failures = F.array_compact(F.array(*[F.when(c, F.lit(label)) for c, label in checks]))
     return users.select("user_id", failures.alias("failures")).withColumn(
         "is_valid", F.size("failures") == 0)
@@ -373,3 +374,13 @@ SELECT u.owner_id, count(*) AS n_datasets, count(*) FILTER (WHERE file_kind = 'c
 FROM uploads u LEFT JOIN l USING (dataset_id) LEFT JOIN a USING (dataset_id)
 GROUP BY 1
 """
+
+
+def student_course_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of students linked through shared courses, labelled by their least user_id.
+
+    Labels travel student → course → student, so a course with many students
+    is one aggregate row per round, never all pairs of its students.
+    """
+    enrolments = read_table(spark, base_dir, "enrolments").select("user_id", "course_id")
+    return bipartite_components(enrolments, "user_id", "course_id")
