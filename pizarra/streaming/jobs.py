@@ -1,15 +1,12 @@
 """Streaming jobs over the submission and post event streams.
 
 Each job reads a folder of Parquet files as a stream (files are taken in
-arrival order), drops redelivered events with a watermarked de-duplication
-on their id, and merges each micro-batch's aggregates into a stored state
-table (see ``pizarra.streaming.upserts``). The stream's checkpoint and the
-state table live in folders the caller names, normally under the cluster's
-shared folder, so a stopped job resumes where it left off.
-
-Redeliveries are exact copies, arrival time included, so de-duplicating
-within a watermark on the arrival time removes every copy while keeping the
-de-duplication state bounded by the watermark delay.
+arrival order), drops redelivered events by their id, and merges each
+micro-batch's aggregates into a stored state table (see
+``pizarra.streaming.upserts``). The stream's checkpoint and the state table
+live in folders the caller names, normally under the cluster's shared folder,
+so a stopped job resumes where it left off. Aggregates are merged by key, so
+the result depends neither on arrival order nor on batch boundaries.
 """
 
 from __future__ import annotations
@@ -23,21 +20,22 @@ from pyspark.sql.types import StructType
 from pizarra.plans.posts import remove_stopwords, tokenize
 from pizarra.streaming.upserts import add, greatest, latest_state, least, upsert_batch
 
-# How long after an event's first arrival a redelivered copy may still arrive.
-REDELIVERY_DELAY = "1 day"
-
-
 def event_stream(spark: SparkSession, source: str, schema: StructType, id_column: str,
                  files_per_batch: int = 1) -> DataFrame:
     """Stream a folder of Parquet files, one copy per event id.
 
-    The watermark needs a zoned timestamp, so the wall-clock arrival time is
-    read as one (``arrival``) for the watermark only; copies share it exactly.
+    The de-duplication keeps every id it has seen in the stream's state, so
+    a copy is dropped however late it arrives and no event is ever dropped
+    for being late. That state grows with the number of distinct ids; it is
+    kept in the RocksDB state store (set here unless the session chose a
+    provider), which spills to local disk and checkpoints incrementally.
     """
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source).withColumn("arrival", F.col("received_at").cast("timestamp")))
-    return (stream.withWatermark("arrival", REDELIVERY_DELAY)
-            .dropDuplicatesWithinWatermark([id_column]))
+              .parquet(source))
+    return stream.dropDuplicates([id_column])
 
 
 def final_state(spark: SparkSession, state: str, schema: str) -> DataFrame:
