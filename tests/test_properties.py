@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -128,15 +130,16 @@ def test_pagerank_is_the_fixed_point(spark, tiny):
 
 
 def test_denormalized_tables_equal_flattening(spark, odd):
-    flat = people.flatten_person_vehicles(spark, odd)
-    rebuilt = people.denormalize_person_tables(spark, odd)
-    assert flat.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(flat).count() == 0
+    flat = Counter(_rows(people.flatten_person_vehicles(spark, odd)))
+    rebuilt = Counter(_rows(people.denormalize_person_tables(spark, odd)))
+    assert flat == rebuilt
 
 
 def test_pivot_cells_add_up_to_pair_counts(spark, tiny):
-    pivot = charts.table_chart_pivot(spark, tiny).where(F.col("n") > 0)
-    dots = charts.dot_chart_bubbles(spark, tiny).select("dataset_id", "financiacion", "resultado", "n")
-    assert pivot.exceptAll(dots).count() == 0 and dots.exceptAll(pivot).count() == 0
+    pivot = Counter(_rows(charts.table_chart_pivot(spark, tiny).where(F.col("n") > 0)))
+    dots = Counter(_rows(charts.dot_chart_bubbles(spark, tiny).select("dataset_id", "financiacion",
+                                                                      "resultado", "n")))
+    assert pivot == dots
 
 
 def test_pie_keeps_total_and_tail_matches_drill_down(spark, tiny):
