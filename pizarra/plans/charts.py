@@ -32,21 +32,21 @@ INSPECT_LIMIT = 1000
 
 def bar_chart_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records per result value and dataset under the bar chart's facet filter."""
-    typed = typed_readings(spark, base_dir, with_ids=False)
+    typed = typed_readings(spark, base_dir, with_ids=False, columns=("financiacion", "resultado"))
     kept = filters.apply_filters(typed, BAR_CONDITIONS, "facet", axes=["resultado"])
     return summaries.count_by(kept, G, ["resultado"]).orderBy("dataset_id", "resultado")
 
 
 def line_chart_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records per observed date and the running total in date order, per dataset."""
-    typed = typed_readings(spark, base_dir, with_ids=False).where(F.col("fecha").isNotNull())
+    typed = typed_readings(spark, base_dir, with_ids=False, columns=("fecha",)).where(F.col("fecha").isNotNull())
     counts = summaries.count_by(typed, G, ["fecha"])
     return summaries.running_total(counts, G, "fecha").orderBy("dataset_id", "fecha")
 
 
 def table_chart_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Funding by result counts in long form, with zero cells over the result domain."""
-    typed = typed_readings(spark, base_dir, with_ids=False)
+    typed = typed_readings(spark, base_dir, with_ids=False, columns=("financiacion", "resultado"))
     kept = typed.where(F.col("financiacion").isNotNull() & F.col("resultado").isNotNull())
     cells = summaries.pivot_long(kept, typed, G, "financiacion", "resultado")
     return cells.select("dataset_id", "financiacion", "resultado", "n")
@@ -54,7 +54,7 @@ def table_chart_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pie_chart_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records per date as pie slices; beyond ten dates the nine earliest are kept."""
-    typed = typed_readings(spark, base_dir, with_ids=False).where(F.col("fecha").isNotNull())
+    typed = typed_readings(spark, base_dir, with_ids=False, columns=("fecha",)).where(F.col("fecha").isNotNull())
     counts = summaries.count_by(typed, G, ["fecha"])
     slices = summaries.fold_tail(counts, G, "fecha", max_groups=10, by="key")
     shared = summaries.shares(slices, G, "slice_order")
@@ -64,7 +64,7 @@ def pie_chart_shares(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dot_chart_bubbles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records per observed (funding, result) pair with bubble sizes per dataset."""
-    typed = typed_readings(spark, base_dir, with_ids=False)
+    typed = typed_readings(spark, base_dir, with_ids=False, columns=("financiacion", "resultado"))
     kept = typed.where(F.col("financiacion").isNotNull() & F.col("resultado").isNotNull())
     counts = summaries.count_by(kept, G, ["financiacion", "resultado"])
     return summaries.bubble_sizes(counts, G)
@@ -72,7 +72,7 @@ def dot_chart_bubbles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scatter_chart_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """One point per record, temperature by result, on categorical axes with jitter."""
-    typed = typed_readings(spark, base_dir).where(
+    typed = typed_readings(spark, base_dir, columns=("temperatura", "resultado")).where(
         F.col("temperatura").isNotNull() & F.col("resultado").isNotNull())
     xs = summaries.dense_positions(typed, G, "temperatura", "x_pos")
     ys = summaries.dense_positions(typed, G, "resultado", "y_pos")
@@ -86,7 +86,7 @@ def scatter_chart_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def map_chart_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """One point per record with coordinates, in Web Mercator metres."""
-    typed = typed_readings(spark, base_dir).where(
+    typed = typed_readings(spark, base_dir, columns=("latitud", "longitud")).where(
         F.col("latitud").isNotNull() & F.col("longitud").isNotNull())
     ok = projections.valid_latitude(F.col("latitud"))
     return typed.select(
@@ -121,7 +121,7 @@ def inspect_chart_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pie_tail_drill_down(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records on the dates folded into the date pie's remainder slice, first 1000 per dataset."""
-    typed = typed_readings(spark, base_dir).where(F.col("fecha").isNotNull())
+    typed = typed_readings(spark, base_dir, columns=("fecha",)).where(F.col("fecha").isNotNull())
     dates = typed.select(*G, "fecha").distinct()
     w = Window.partitionBy(*G)
     ranked = (dates.withColumn("_rank", F.row_number().over(w.orderBy("fecha")))
@@ -138,7 +138,8 @@ def facet_filter_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     Both counts come from one pass; a record with a null in any condition
     attribute counts in neither.
     """
-    typed = typed_readings(spark, base_dir, with_ids=False)
+    typed = typed_readings(spark, base_dir, with_ids=False,
+                           columns=("temperatura", "financiacion", "resultado"))
     complete = F.lit(True)
     for p in filters.condition_paths(FACET_CONDITIONS):
         complete = complete & F.col(p).isNotNull()
@@ -153,7 +154,7 @@ def facet_filter_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def range_like_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records with temperature from 37 to 39 and a result matching '%ivo' (case-sensitive)."""
-    typed = typed_readings(spark, base_dir)
+    typed = typed_readings(spark, base_dir, columns=("temperatura", "resultado"))
     conditions = (filters.between("temperatura", 37, 39), filters.like("resultado", "%ivo"))
     kept = filters.apply_filters(typed, conditions, "all")
     return kept.select("dataset_id", "record_id", "temperatura", "resultado")
@@ -161,7 +162,7 @@ def range_like_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_result_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each result's count and share of the day's records, per dataset and date."""
-    typed = typed_readings(spark, base_dir, with_ids=False).where(
+    typed = typed_readings(spark, base_dir, with_ids=False, columns=("fecha", "resultado")).where(
         F.col("fecha").isNotNull() & F.col("resultado").isNotNull())
     counts = summaries.count_by(typed, G, ["fecha", "resultado"])
     day = Window.partitionBy(*G, "fecha")
@@ -170,7 +171,8 @@ def daily_result_shares(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_temperature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median and 90th percentile temperature per dataset, within a small rank error."""
-    typed = typed_readings(spark, base_dir, with_ids=False).where(F.col("temperatura").isNotNull())
+    typed = typed_readings(spark, base_dir, with_ids=False, columns=("temperatura",)).where(
+        F.col("temperatura").isNotNull())
     q = F.percentile_approx("temperatura", [0.5, 0.9], 10000)
     stats = typed.groupBy(*G).agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
     return stats.select(*G, "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))

@@ -26,8 +26,12 @@ MIN_AGE_YEARS = 8
 
 
 def distinct_submissions(submissions: DataFrame) -> DataFrame:
-    """One row per resolution_id: redelivered resolutions are exact copies."""
-    return submissions.dropDuplicates(["resolution_id"])
+    """One row per resolution_id.
+
+    Redelivered resolutions are exact copies, so whole-row distinct removes
+    them with a partially aggregated hash aggregate (no sort).
+    """
+    return submissions.distinct()
 
 
 def assigned_pairs(assignments: DataFrame) -> DataFrame:

@@ -47,34 +47,50 @@ def csv_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distinct_lines(readings: DataFrame) -> DataFrame:
-    """One row per (dataset_id, row_no): redelivered lines are exact copies."""
-    return readings.dropDuplicates(["dataset_id", "row_no"])
+    """One row per (dataset_id, row_no).
 
+    Redelivered lines are exact copies, so whole-row distinct removes them
+    with a partially aggregated hash aggregate, cheaper than keeping a first
+    value per key (which needs a sort-based aggregate for text columns).
+    """
+    return readings.distinct()
+
+
+def csv_lines(spark: SparkSession, base_dir: str,
+              columns: tuple[str, ...] = READING_COLUMNS) -> DataFrame:
+    """Distinct raw lines of CSV uploads with each dataset's date format.
 
-def csv_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct raw lines of CSV uploads, with each dataset's date format."""
-    readings = read_table(spark, base_dir, "health_readings")
+    Only the key and ``columns`` are kept, before the de-duplication: copies
+    agree on every column, so de-duplicating the narrow rows is the same and
+    shuffles less.
+    """
+    readings = read_table(spark, base_dir, "health_readings").select("dataset_id", "row_no", *columns)
     return distinct_lines(readings.join(csv_uploads(spark, base_dir), "dataset_id"))
 
 
-def type_lines(lines: DataFrame) -> DataFrame:
+def type_lines(lines: DataFrame, columns: tuple[str, ...] = READING_COLUMNS) -> DataFrame:
     """Apply the cast rules to raw lines that carry their ``date_format``."""
-    return lines.select(
-        "dataset_id", "row_no",
-        casts.parse_date("fecha", "date_format").alias("fecha"),
-        *[casts.parse_number(c).alias(c) for c in ("temperatura",)],
-        "financiacion", "resultado",
-        *[casts.parse_number(c).alias(c) for c in ("valor", "latitud", "longitud")],
-    )
-
-
-def typed_readings(spark: SparkSession, base_dir: str, with_ids: bool = True) -> DataFrame:
-    """Typed records of every CSV upload; ``record_id`` numbers lines in row order."""
-    typed = type_lines(csv_lines(spark, base_dir))
+    def typed(c: str):
+        if c == "fecha":
+            return casts.parse_date("fecha", "date_format").alias("fecha")
+        if c in NUMERIC_COLUMNS:
+            return casts.parse_number(c).alias(c)
+        return F.col(c)
+
+    return lines.select("dataset_id", "row_no", *[typed(c) for c in READING_COLUMNS if c in columns])
+
+
+def typed_readings(spark: SparkSession, base_dir: str, with_ids: bool = True,
+                   columns: tuple[str, ...] = READING_COLUMNS) -> DataFrame:
+    """Typed records of every CSV upload; ``record_id`` numbers lines in row order.
+
+    ``columns`` narrows the record to the attributes a job uses.
+    """
+    typed = type_lines(csv_lines(spark, base_dir, columns), columns)
     if not with_ids:
         return typed
     numbered = number_by_integer_key(typed, ["dataset_id"], "row_no", "record_id")
-    return numbered.select("dataset_id", "record_id", "row_no", *READING_COLUMNS)
+    return numbered.select("dataset_id", "record_id", "row_no", *[c for c in READING_COLUMNS if c in columns])
 
 
 def load_csv_upload(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
@@ -85,8 +101,10 @@ def load_csv_upload(spark: SparkSession, base_dir: str, store: str | None = None
     the job twice gives the same rows.
     """
     store = store or store_dir(spark, f"readings-{source_tag(base_dir)}")
-    infer_upload_types(spark, base_dir).write.mode("overwrite").parquet(f"{store}/structure")
-    audit_upload_casts(spark, base_dir).write.mode("overwrite").parquet(f"{store}/audit")
+    column_profile(csv_lines(spark, base_dir)).write.mode("overwrite").parquet(f"{store}/profile")
+    profile = spark.read.parquet(f"{store}/profile")
+    inferred_types(profile).write.mode("overwrite").parquet(f"{store}/structure")
+    cast_audit(profile).write.mode("overwrite").parquet(f"{store}/audit")
     typed = typed_readings(spark, base_dir)
     store_new_datasets(typed, f"{store}/records")
     wanted = csv_uploads(spark, base_dir).select("dataset_id")
@@ -104,42 +122,55 @@ def _long_fields(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return lines.select("dataset_id", "date_format", F.inline(F.array(*items)))
 
 
-def infer_upload_types(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One inferred type per dataset and column, from all present values.
+def column_profile(lines: DataFrame) -> DataFrame:
+    """Per dataset and column: present values and how many fit each type, in one pass.
 
-    The first type that fits every present (trimmed, non-blank) value wins:
-    int, numeric, date in the dataset's format, timestamp, else string.
+    Feeds both the inferred types and the cast audit.
     """
-    long = _long_fields(csv_lines(spark, base_dir), READING_COLUMNS)
+    long = _long_fields(lines, READING_COLUMNS)
     t = F.col("text")
-    stats = long.groupBy("dataset_id", "column_name").agg(
+    as_date = casts.parse_date(t, "date_format")
+    intended = F.when(F.col("column_name") == "fecha", as_date.cast("string")) \
+        .when(F.col("column_name").isin(*NUMERIC_COLUMNS), casts.parse_number(t).cast("string"))
+    return long.groupBy("dataset_id", "column_name").agg(
         F.count(t).alias("n"),
         F.count_if(t.rlike(casts.INTEGER_PATTERN)).alias("n_int"),
         F.count_if(t.rlike(casts.NUMBER_PATTERN)).alias("n_num"),
-        F.count_if(casts.parse_date(t, "date_format").isNotNull()).alias("n_date"),
-        F.count_if(t.contains(" ") & casts.parse_timestamp(t, "date_format").isNotNull()).alias("n_ts"))
+        F.count_if(as_date.isNotNull()).alias("n_date"),
+        F.count_if(t.contains(" ") & casts.parse_timestamp(t, "date_format").isNotNull()).alias("n_ts"),
+        F.count_if(t.isNotNull() & intended.isNull()).alias("n_failed"))
+
+
+def inferred_types(profile: DataFrame) -> DataFrame:
+    """The first type that fits every present value: int, numeric, date, timestamp, else string."""
     n = F.col("n")
     inferred = (F.when(n == 0, "string").when(F.col("n_int") == n, "int")
                 .when(F.col("n_num") == n, "numeric").when(F.col("n_date") == n, "date")
                 .when(F.col("n_ts") == n, "timestamp").otherwise("string"))
-    return stats.select("dataset_id", "column_name", inferred.alias("inferred_type"),
-                        n.alias("n_present"))
+    return profile.select("dataset_id", "column_name", inferred.alias("inferred_type"),
+                          n.alias("n_present"))
+
+
+def cast_audit(profile: DataFrame) -> DataFrame:
+    """Present values that fail their intended cast: date for fecha, number for the measures."""
+    return profile.where(F.col("column_name").isin("fecha", *NUMERIC_COLUMNS)).select(
+        "dataset_id", "column_name", F.col("n").alias("n_present"), "n_failed")
+
+
+def infer_upload_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One inferred type per dataset and column, from all present (trimmed, non-blank) values."""
+    return inferred_types(column_profile(csv_lines(spark, base_dir)))
 
 
 def audit_upload_casts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per dataset and column, present values that fail their intended cast."""
-    long = _long_fields(csv_lines(spark, base_dir), ("fecha", *NUMERIC_COLUMNS))
-    t = F.col("text")
-    parsed = F.when(F.col("column_name") == "fecha", casts.parse_date(t, "date_format").cast("string")) \
-        .otherwise(casts.parse_number(t).cast("string"))
-    return long.groupBy("dataset_id", "column_name").agg(
-        F.count(t).alias("n_present"),
-        F.count_if(t.isNotNull() & parsed.isNull()).alias("n_failed"))
+    return cast_audit(column_profile(csv_lines(spark, base_dir)))
 
 
 def parse_upload_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each numeric field of each distinct line, with its value and whether it is an integer."""
-    lines = distinct_lines(read_table(spark, base_dir, "health_readings"))
+    lines = distinct_lines(read_table(spark, base_dir, "health_readings")
+                           .select("dataset_id", "row_no", *NUMERIC_COLUMNS))
     items = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw")) for c in NUMERIC_COLUMNS]
     long = lines.select("dataset_id", "row_no", F.inline(F.array(*items))).where(F.col("raw").isNotNull())
     return long.select("dataset_id", "row_no", "column_name", "raw",
@@ -149,7 +180,8 @@ def parse_upload_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parse_upload_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each distinct line's date text parsed with its dataset's declared format."""
-    readings = read_table(spark, base_dir, "health_readings").where(F.col("fecha").isNotNull())
+    readings = (read_table(spark, base_dir, "health_readings").where(F.col("fecha").isNotNull())
+                .select("dataset_id", "row_no", "fecha"))
     uploads = read_table(spark, base_dir, "uploads").select("dataset_id", "date_format")
     lines = distinct_lines(readings.join(uploads, "dataset_id"))
     return lines.select("dataset_id", "row_no", "date_format", "fecha",
@@ -189,7 +221,7 @@ def _dictionary_items(typed: DataFrame) -> DataFrame:
 
 def upload_value_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct typed values per dataset and attribute, numbered from 1 in value order."""
-    typed = typed_readings(spark, base_dir, with_ids=False)
+    typed = typed_readings(spark, base_dir, with_ids=False, columns=DICTIONARY_COLUMNS)
     values = _dictionary_items(typed.select("dataset_id", *DICTIONARY_COLUMNS)) \
         .select("dataset_id", "column_name", "value_num", "value_text").distinct()
     numbered = number_rows(values, ["dataset_id", "column_name"],
@@ -200,7 +232,7 @@ def upload_value_dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upload_value_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each typed record's link to its dictionary entry per attribute; nulls get no link."""
-    typed = typed_readings(spark, base_dir)
+    typed = typed_readings(spark, base_dir, columns=DICTIONARY_COLUMNS)
     long = _dictionary_items(typed.select("dataset_id", "record_id", *DICTIONARY_COLUMNS))
     dictionary = upload_value_dictionary(spark, base_dir)
     cond = ((long.dataset_id == dictionary.dataset_id) & (long.column_name == dictionary.column_name)
