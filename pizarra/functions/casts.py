@@ -82,7 +82,8 @@ def parse_date(c: Column | str, fmt: Column | str) -> Column:
     year = t.substr(F.instr(f, "yy"), year_len)
     year4 = F.when(year_len == 2, F.concat(F.lit("20"), year)).otherwise(year)
     iso = F.concat_ws("-", year4, t.substr(F.instr(f, "MM"), F.lit(2)), t.substr(F.instr(f, "dd"), F.lit(2)))
-    return F.when(f.isin(*DATE_FORMATS) & same_layout, F.try_to_date(iso, "yyyy-MM-dd"))
+    cheap = f.isin(*DATE_FORMATS) & (F.length(t) == F.length(f))
+    return F.when(cheap & same_layout, F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def parse_timestamp(c: Column | str, fmt: Column | str) -> Column:

@@ -17,18 +17,20 @@ from pizarra.sources.tables import cut_lineage
 
 
 def number_by_integer_key(df: DataFrame, group_by: Sequence[str], key: str,
-                          name: str = "id", block_bits: int = 16) -> DataFrame:
+                          name: str = "id", block_bits: int = 16, block: str | None = None) -> DataFrame:
     """Number rows 1.. within each group in ascending order of a unique integer key.
 
     ``key`` must be unique within a group and not null. Rows are cut into
     blocks of ``2**block_bits`` consecutive key values, so one block never
     holds more than that many rows however large the group is. Rows are
     numbered inside their block, and each block is offset by the rows of the
-    earlier blocks of its group.
+    earlier blocks of its group. ``block`` may name a column that already
+    holds ``key >> block_bits``, so that a frame already partitioned on
+    (group, block) is numbered without another shuffle.
     """
     group_by = list(group_by)
-    block = F.shiftright(F.col(key), block_bits)
-    blocked = df.withColumn("_pz_block", block)
+    blocked = (df.withColumn("_pz_block", F.shiftright(F.col(key), block_bits)) if block is None
+               else df.withColumnRenamed(block, "_pz_block"))
     counts = blocked.groupBy(*group_by, "_pz_block").agg(F.count(F.lit(1)).alias("_pz_n"))
     before = Window.partitionBy(*group_by).orderBy("_pz_block").rowsBetween(
         Window.unboundedPreceding, -1)

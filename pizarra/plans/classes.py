@@ -25,13 +25,21 @@ EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}$"
 MIN_AGE_YEARS = 8
 
 
-def distinct_submissions(submissions: DataFrame) -> DataFrame:
-    """One row per resolution_id.
+def distinct_submissions(submissions: DataFrame, *columns: str) -> DataFrame:
+    """One row per resolution_id, with ``columns`` (all columns when none are named).
 
-    Redelivered resolutions are exact copies, so whole-row distinct removes
-    them with a partially aggregated hash aggregate (no sort).
+    Redelivered resolutions are exact copies, so a distinct over the id and
+    the needed columns removes them while the scan reads only those columns.
+    Hash-partitioning on the id first is the shuffle the distinct needs and
+    skips a partial aggregation that would shrink nothing.
     """
-    return submissions.distinct()
+    narrow = submissions.select("resolution_id", *columns) if columns else submissions
+    return narrow.repartition("resolution_id").distinct()
+
+
+def submitted_pairs(submissions: DataFrame) -> DataFrame:
+    """The (user_id, activity_id) pairs with at least one submission, flagged ``submitted``."""
+    return submissions.select(*PAIR).distinct().withColumn("submitted", F.lit(True))
 
 
 def assigned_pairs(assignments: DataFrame) -> DataFrame:
@@ -43,7 +51,7 @@ def assigned_pairs(assignments: DataFrame) -> DataFrame:
 
 def submission_facts(submissions: DataFrame) -> DataFrame:
     """Per (user_id, activity_id): distinct submissions, first and last submission time."""
-    return distinct_submissions(submissions).groupBy(*PAIR).agg(
+    return distinct_submissions(submissions, *PAIR, "date_resolution").groupBy(*PAIR).agg(
         F.count(F.lit(1)).alias("n_submissions"),
         F.min("date_resolution").alias("first_submitted_at"),
         F.max("date_resolution").alias("last_submitted_at"))
@@ -78,8 +86,7 @@ def status_rows(spark: SparkSession, base_dir: str, as_of: datetime.date) -> Dat
     pairs = assigned_pairs(read_table(spark, base_dir, "assignments"))
     activities = read_table(spark, base_dir, "activities").select(
         "activity_id", "course_id", "end_date", "enable_expired_date")
-    submitted = distinct_submissions(read_table(spark, base_dir, "submissions")).select(*PAIR).distinct() \
-        .withColumn("submitted", F.lit(True))
+    submitted = submitted_pairs(read_table(spark, base_dir, "submissions"))
     rows = pairs.join(activities, "activity_id").join(submitted, PAIR, "left")
     status = deadline_status(F.col("graded"), F.coalesce(F.col("submitted"), F.lit(False)),
                              F.col("end_date"), F.col("enable_expired_date"), as_of)
@@ -103,8 +110,7 @@ def grading_status(grade: Column, submitted: Column) -> Column:
 def grading_status_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each assignment as not submitted, submitted but ungraded, or graded, with its grade."""
     pairs = assigned_pairs(read_table(spark, base_dir, "assignments"))
-    submitted = distinct_submissions(read_table(spark, base_dir, "submissions")).select(*PAIR).distinct() \
-        .withColumn("submitted", F.lit(True))
+    submitted = submitted_pairs(read_table(spark, base_dir, "submissions"))
     rows = pairs.join(submitted, PAIR, "left")
     status = grading_status(F.col("grade"), F.coalesce(F.col("submitted"), F.lit(False)))
     return rows.select(*PAIR, F.col("grade").cast("int"), status.alias("status"))
@@ -117,8 +123,7 @@ def class_activity_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     students = (read_table(spark, base_dir, "enrolments").groupBy("course_id")
                 .agg(F.count_distinct("user_id").alias("n_students")))
     n_activities = activities.groupBy("course_id").agg(F.count(F.lit(1)).alias("n_activities"))
-    submitted = distinct_submissions(read_table(spark, base_dir, "submissions")).select(*PAIR).distinct() \
-        .withColumn("submitted", F.lit(True))
+    submitted = submitted_pairs(read_table(spark, base_dir, "submissions"))
     pairs = (assigned_pairs(read_table(spark, base_dir, "assignments"))
              .join(activities, "activity_id").join(submitted, PAIR, "left"))
     is_graded = F.col("grade").between(0, 10)
@@ -138,8 +143,7 @@ def class_activity_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_submission_rate_by_course(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per course, the share of distinct submissions made after the activity's deadline."""
-    subs = distinct_submissions(read_table(spark, base_dir, "submissions")).select(
-        "activity_id", "date_resolution")
+    subs = distinct_submissions(read_table(spark, base_dir, "submissions"), "activity_id", "date_resolution")
     activities = read_table(spark, base_dir, "activities").select("activity_id", "course_id", "end_date")
     joined = subs.join(activities, "activity_id")
     late = F.to_date("date_resolution") > F.col("end_date")

@@ -46,14 +46,21 @@ def csv_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("dataset_id", "date_format"))
 
 
+# Record numbering works on blocks of 2**16 consecutive row numbers.
+LINE_BLOCK_BITS = 16
+
+
 def distinct_lines(readings: DataFrame) -> DataFrame:
-    """One row per (dataset_id, row_no).
+    """One row per (dataset_id, row_no), with the line's numbering block ``line_block``.
 
-    Redelivered lines are exact copies, so whole-row distinct removes them
-    with a partially aggregated hash aggregate, cheaper than keeping a first
-    value per key (which needs a sort-based aggregate for text columns).
+    Redelivered lines are exact copies, so a whole-row distinct removes them.
+    The rows are hash-partitioned on the line key first: that is the one
+    shuffle the distinct needs anyway, it spreads a hot dataset evenly, and
+    it skips a map-side partial aggregation that would shrink nothing
+    (copies are rare).
     """
-    return readings.distinct()
+    blocked = readings.withColumn("line_block", F.shiftright(F.col("row_no"), LINE_BLOCK_BITS))
+    return blocked.repartition("dataset_id", "row_no").distinct()
 
 
 def csv_lines(spark: SparkSession, base_dir: str,
@@ -77,7 +84,8 @@ def type_lines(lines: DataFrame, columns: tuple[str, ...] = READING_COLUMNS) ->
             return casts.parse_number(c).alias(c)
         return F.col(c)
 
-    return lines.select("dataset_id", "row_no", *[typed(c) for c in READING_COLUMNS if c in columns])
+    return lines.select("dataset_id", "row_no", "line_block",
+                        *[typed(c) for c in READING_COLUMNS if c in columns])
 
 
 def typed_readings(spark: SparkSession, base_dir: str, with_ids: bool = True,
@@ -88,8 +96,9 @@ def typed_readings(spark: SparkSession, base_dir: str, with_ids: bool = True,
     """
     typed = type_lines(csv_lines(spark, base_dir, columns), columns)
     if not with_ids:
-        return typed
-    numbered = number_by_integer_key(typed, ["dataset_id"], "row_no", "record_id")
+        return typed.drop("line_block")
+    numbered = number_by_integer_key(typed, ["dataset_id"], "row_no", "record_id",
+                                     block_bits=LINE_BLOCK_BITS, block="line_block")
     return numbered.select("dataset_id", "record_id", "row_no", *[c for c in READING_COLUMNS if c in columns])
 
 
@@ -115,8 +124,9 @@ def load_csv_upload(spark: SparkSession, base_dir: str, store: str | None = None
 def _long_fields(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """One row per line and field: (dataset_id, date_format, column_name, text).
 
-    Classifying one field per row keeps each generated expression small; the
-    rows are folded right back by a partially aggregated group-by.
+    Classifying one field per row keeps each generated expression small
+    enough for the JIT compiler; the rows are folded right back by a
+    partially aggregated group-by.
     """
     items = [F.struct(F.lit(c).alias("column_name"), casts.trimmed(c).alias("text")) for c in columns]
     return lines.select("dataset_id", "date_format", F.inline(F.array(*items)))
@@ -125,20 +135,21 @@ def _long_fields(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 def column_profile(lines: DataFrame) -> DataFrame:
     """Per dataset and column: present values and how many fit each type, in one pass.
 
-    Feeds both the inferred types and the cast audit.
+    Feeds both the inferred types and the cast audit. Integer text is number
+    text without a decimal mark, and only text with a ':' can be a
+    timestamp, so each value costs one number match and at most two parses.
     """
     long = _long_fields(lines, READING_COLUMNS)
     t = F.col("text")
-    as_date = casts.parse_date(t, "date_format")
-    intended = F.when(F.col("column_name") == "fecha", as_date.cast("string")) \
-        .when(F.col("column_name").isin(*NUMERIC_COLUMNS), casts.parse_number(t).cast("string"))
+    is_number = t.rlike(casts.NUMBER_PATTERN)
+    is_integer = is_number & ~t.contains(".") & ~t.contains(",")
+    is_stamp = t.contains(":") & casts.parse_timestamp(t, "date_format").isNotNull()
     return long.groupBy("dataset_id", "column_name").agg(
         F.count(t).alias("n"),
-        F.count_if(t.rlike(casts.INTEGER_PATTERN)).alias("n_int"),
-        F.count_if(t.rlike(casts.NUMBER_PATTERN)).alias("n_num"),
-        F.count_if(as_date.isNotNull()).alias("n_date"),
-        F.count_if(t.contains(" ") & casts.parse_timestamp(t, "date_format").isNotNull()).alias("n_ts"),
-        F.count_if(t.isNotNull() & intended.isNull()).alias("n_failed"))
+        F.count_if(is_integer).alias("n_int"),
+        F.count_if(is_number).alias("n_num"),
+        F.count_if(casts.parse_date(t, "date_format").isNotNull()).alias("n_date"),
+        F.count_if(is_stamp).alias("n_ts"))
 
 
 def inferred_types(profile: DataFrame) -> DataFrame:
@@ -153,8 +164,9 @@ def inferred_types(profile: DataFrame) -> DataFrame:
 
 def cast_audit(profile: DataFrame) -> DataFrame:
     """Present values that fail their intended cast: date for fecha, number for the measures."""
+    fits = F.when(F.col("column_name") == "fecha", F.col("n_date")).otherwise(F.col("n_num"))
     return profile.where(F.col("column_name").isin("fecha", *NUMERIC_COLUMNS)).select(
-        "dataset_id", "column_name", F.col("n").alias("n_present"), "n_failed")
+        "dataset_id", "column_name", F.col("n").alias("n_present"), (F.col("n") - fits).alias("n_failed"))
 
 
 def infer_upload_types(spark: SparkSession, base_dir: str) -> DataFrame:
