@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pizarra.functions import projections
-from pizarra.operators import filters, summaries
+from pizarra.operators import drill, filters, summaries
 from pizarra.plans.uploads import READING_COLUMNS, TYPED_READINGS_SQL, typed_readings
 
 G = ["dataset_id"]
@@ -103,19 +103,16 @@ def column_value_facets(spark: SparkSession, base_dir: str) -> DataFrame:
                                   dates=["fecha"])
 
 
-def _bar_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    typed = typed_readings(spark, base_dir)
-    return filters.apply_filters(typed, BAR_CONDITIONS, "facet", axes=["resultado"])
-
-
 def inspect_chart_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole records behind the bar chart's 'positivo' bar, first 1000 per dataset.
 
     The mark is AND-ed with the chart's filter, so every record returned lies
     inside the bar.
     """
-    marked = _bar_records(spark, base_dir).where(F.col("resultado") == "positivo")
-    top = summaries.top_per_group(marked, G, [F.col("record_id")], INSPECT_LIMIT)
+    typed = typed_readings(spark, base_dir)
+    marked = drill.mark_records(typed, BAR_CONDITIONS, "facet", ["resultado"],
+                                F.col("resultado") == "positivo")
+    top = drill.inspect_rows(marked, G, ["record_id"], INSPECT_LIMIT)
     return top.select("dataset_id", "record_id", *READING_COLUMNS)
 
 
@@ -126,9 +123,11 @@ def pie_tail_drill_down(spark: SparkSession, base_dir: str) -> DataFrame:
     w = Window.partitionBy(*G)
     ranked = (dates.withColumn("_rank", F.row_number().over(w.orderBy("fecha")))
               .withColumn("_dates", F.count(F.lit(1)).over(w)))
-    tail = ranked.where((F.col("_dates") > 10) & (F.col("_rank") > 9)).select(*G, "fecha")
-    records = typed.join(tail, [*G, "fecha"], "left_semi")
-    top = summaries.top_per_group(records, G, [F.col("record_id")], INSPECT_LIMIT)
+    folded = ranked.where(F.col("_dates") > 10)
+    kept = folded.where(F.col("_rank") <= 9)
+    records = typed.join(folded.select(*G).distinct(), G, "left_semi")
+    tail = drill.outside_kept_keys(records, kept, [*G, "fecha"])
+    top = drill.inspect_rows(tail, G, ["record_id"], INSPECT_LIMIT)
     return top.select("dataset_id", "record_id", "fecha")
 
 
