@@ -20,7 +20,7 @@ from pizarra.functions import casts
 from pizarra.functions.sqltext import date_sql, number_sql
 from pizarra.operators.ids import number_by_integer_key, number_rows
 from pizarra.sources.csv import read_csv
-from pizarra.sources.datasets import store_new_datasets
+from pizarra.sources.datasets import new_dataset_ids, read_stored, write_datasets
 from pizarra.sources.tables import read_table, source_tag, store_dir
 
 NUMERIC_COLUMNS = ("temperatura", "valor", "latitud", "longitud")
@@ -63,16 +63,20 @@ def distinct_lines(readings: DataFrame) -> DataFrame:
     return blocked.repartition("dataset_id", "row_no").distinct()
 
 
-def csv_lines(spark: SparkSession, base_dir: str,
-              columns: tuple[str, ...] = READING_COLUMNS) -> DataFrame:
+def csv_lines(spark: SparkSession, base_dir: str, columns: tuple[str, ...] = READING_COLUMNS,
+              only: DataFrame | None = None) -> DataFrame:
     """Distinct raw lines of CSV uploads with each dataset's date format.
 
     Only the key and ``columns`` are kept, before the de-duplication: copies
     agree on every column, so de-duplicating the narrow rows is the same and
-    shuffles less.
+    shuffles less. ``only`` (a frame of dataset ids) restricts the lines to
+    those datasets before any work is done on them.
     """
     readings = read_table(spark, base_dir, "health_readings").select("dataset_id", "row_no", *columns)
-    return distinct_lines(readings.join(csv_uploads(spark, base_dir), "dataset_id"))
+    uploads = csv_uploads(spark, base_dir)
+    if only is not None:
+        uploads = uploads.join(only.select("dataset_id"), "dataset_id", "left_semi")
+    return distinct_lines(readings.join(uploads, "dataset_id"))
 
 
 def type_lines(lines: DataFrame, columns: tuple[str, ...] = READING_COLUMNS) -> DataFrame:
@@ -89,12 +93,13 @@ def type_lines(lines: DataFrame, columns: tuple[str, ...] = READING_COLUMNS) ->
 
 
 def typed_readings(spark: SparkSession, base_dir: str, with_ids: bool = True,
-                   columns: tuple[str, ...] = READING_COLUMNS) -> DataFrame:
+                   columns: tuple[str, ...] = READING_COLUMNS, only: DataFrame | None = None) -> DataFrame:
     """Typed records of every CSV upload; ``record_id`` numbers lines in row order.
 
-    ``columns`` narrows the record to the attributes a job uses.
+    ``columns`` narrows the record to the attributes a job uses; ``only``
+    restricts it to some datasets.
     """
-    typed = type_lines(csv_lines(spark, base_dir, columns), columns)
+    typed = type_lines(csv_lines(spark, base_dir, columns, only), columns)
     if not with_ids:
         return typed.drop("line_block")
     numbered = number_by_integer_key(typed, ["dataset_id"], "row_no", "record_id",
@@ -102,22 +107,29 @@ def typed_readings(spark: SparkSession, base_dir: str, with_ids: bool = True,
     return numbered.select("dataset_id", "record_id", "row_no", *[c for c in READING_COLUMNS if c in columns])
 
 
+TYPED_SCHEMA = ("dataset_id bigint, record_id bigint, row_no bigint, fecha date, temperatura double, "
+                "financiacion string, resultado string, valor double, latitud double, longitud double")
+
+
 def load_csv_upload(spark: SparkSession, base_dir: str, store: str | None = None) -> DataFrame:
     """Load every CSV upload: infer and audit the types, then store the typed records.
 
-    The structure listing and the cast audit are stored beside the records.
+    Datasets already stored are refused before any of their lines is read
+    twice. For the others the column profile, the structure listing and the
+    cast audit are stored beside the records, all partitioned by dataset id.
     Returns the stored typed records of the datasets in the input, so running
     the job twice gives the same rows.
     """
     store = store or store_dir(spark, f"readings-{source_tag(base_dir)}")
-    column_profile(csv_lines(spark, base_dir)).write.mode("overwrite").parquet(f"{store}/profile")
-    profile = spark.read.parquet(f"{store}/profile")
-    inferred_types(profile).write.mode("overwrite").parquet(f"{store}/structure")
-    cast_audit(profile).write.mode("overwrite").parquet(f"{store}/audit")
-    typed = typed_readings(spark, base_dir)
-    store_new_datasets(typed, f"{store}/records")
-    wanted = csv_uploads(spark, base_dir).select("dataset_id")
-    stored = spark.read.parquet(f"{store}/records").join(wanted, "dataset_id", "left_semi")
+    uploads = csv_uploads(spark, base_dir)
+    fresh = new_dataset_ids(spark, uploads, f"{store}/records")
+    profile = column_profile(csv_lines(spark, base_dir, only=fresh))
+    write_datasets(profile, f"{store}/profile")
+    stored_profile = read_stored(spark, f"{store}/profile", fresh, PROFILE_SCHEMA)
+    write_datasets(inferred_types(stored_profile), f"{store}/structure")
+    write_datasets(cast_audit(stored_profile), f"{store}/audit")
+    write_datasets(typed_readings(spark, base_dir, only=fresh), f"{store}/records")
+    stored = read_stored(spark, f"{store}/records", uploads, TYPED_SCHEMA)
     return stored.select("dataset_id", "record_id", "row_no", *READING_COLUMNS)
 
 
@@ -132,6 +144,10 @@ def _long_fields(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return lines.select("dataset_id", "date_format", F.inline(F.array(*items)))
 
 
+PROFILE_SCHEMA = ("dataset_id bigint, column_name string, n bigint, n_int bigint, n_num bigint, "
+                  "n_date bigint, n_ts bigint")
+
+
 def column_profile(lines: DataFrame) -> DataFrame:
     """Per dataset and column: present values and how many fit each type, in one pass.
 
