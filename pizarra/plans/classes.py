@@ -392,3 +392,54 @@ def student_course_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     enrolments = read_table(spark, base_dir, "enrolments").select("user_id", "course_id")
     return bipartite_components(enrolments, "user_id", "course_id")
+
+
+def dataset_usage_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per uploaded dataset: activities that chart it, students assigned to them, distinct submissions.
+
+    Lets a teacher see which datasets classes actually work with. Every
+    uploads row gets a row; counts are 0 when nothing uses the dataset.
+    """
+    uploads = read_table(spark, base_dir, "uploads").select("dataset_id")
+    activities = (read_table(spark, base_dir, "activities").where(F.col("dataset_id").isNotNull())
+                  .select("activity_id", "dataset_id"))
+    n_activities = activities.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_activities"))
+    assigned = (read_table(spark, base_dir, "assignments").select(*PAIR).distinct()
+                .join(activities, "activity_id").groupBy("dataset_id")
+                .agg(F.count_distinct("user_id").alias("n_students")))
+    submitted = (distinct_submissions(read_table(spark, base_dir, "submissions"), "activity_id")
+                 .join(activities, "activity_id").groupBy("dataset_id")
+                 .agg(F.count(F.lit(1)).alias("n_submissions")))
+    out = uploads.join(n_activities, "dataset_id", "left").join(assigned, "dataset_id", "left") \
+        .join(submitted, "dataset_id", "left")
+    zero = F.lit(0).cast("bigint")
+    return out.select("dataset_id", *[F.coalesce(F.col(c), zero).alias(c)
+                                      for c in ("n_activities", "n_students", "n_submissions")])
+
+
+def course_grade_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per course, how many graded assignments got each grade from 0 to 10 (their greatest grade)."""
+    activities = read_table(spark, base_dir, "activities").select("activity_id", "course_id")
+    pairs = assigned_pairs(read_table(spark, base_dir, "assignments")).where(F.col("grade").between(0, 10))
+    return (pairs.join(activities, "activity_id").groupBy("course_id", F.col("grade").cast("int").alias("grade"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+DATASET_USAGE_REPORT_SQL = """
+WITH a AS (SELECT activity_id, dataset_id FROM activities WHERE dataset_id IS NOT NULL)
+SELECT u.dataset_id,
+       (SELECT count(*) FROM a WHERE a.dataset_id = u.dataset_id) AS n_activities,
+       (SELECT count(DISTINCT s.user_id) FROM assignments s JOIN a ON a.activity_id = s.activity_id
+        WHERE a.dataset_id = u.dataset_id) AS n_students,
+       (SELECT count(DISTINCT r.resolution_id) FROM submissions r JOIN a ON a.activity_id = r.activity_id
+        WHERE a.dataset_id = u.dataset_id) AS n_submissions
+FROM uploads u
+"""
+
+COURSE_GRADE_DISTRIBUTION_SQL = """
+SELECT a.course_id, p.grade::INTEGER AS grade, count(*) AS n
+FROM (SELECT user_id, activity_id, max(calification) AS grade FROM assignments GROUP BY 1, 2) p
+JOIN activities a ON a.activity_id = p.activity_id
+WHERE p.grade BETWEEN 0 AND 10
+GROUP BY 1, 2
+"""
