@@ -190,3 +190,33 @@ def test_topic_clusters_cover_posts_with_content(spark, tiny):
     clusters = models.post_topic_clusters(spark, tiny)
     assert clusters.where((F.col("topic") < 0) | (F.col("topic") >= models.TOPICS)).count() == 0
     assert clusters.select("post_id").distinct().count() == clusters.count()
+
+
+@pytest.mark.parametrize("partitions", ["1", "3"])
+def test_ids_do_not_depend_on_partitioning(spark, tiny, partitions):
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ids = Counter(_rows(charts.typed_readings(spark, tiny, columns=("resultado",))
+                            .select("dataset_id", "record_id", "row_no")))
+        values = Counter(_rows(charts.summaries.dense_positions(
+            charts.typed_readings(spark, tiny, with_ids=False), ["dataset_id"], "resultado", "y_pos")))
+        brands = Counter(_rows(people.vehicle_brand_entities(spark, tiny)))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert ids == Counter(_rows(charts.typed_readings(spark, tiny, columns=("resultado",))
+                                .select("dataset_id", "record_id", "row_no")))
+    assert values == Counter(_rows(charts.summaries.dense_positions(
+        charts.typed_readings(spark, tiny, with_ids=False), ["dataset_id"], "resultado", "y_pos")))
+    assert brands == Counter(_rows(people.vehicle_brand_entities(spark, tiny)))
+
+
+def test_stored_hierarchy_rebuilds_the_placed_schools(spark, odd):
+    from pizarra.plans import schools
+    from pizarra.sources.tables import read_table
+
+    placed = Counter(_rows(schools.place_schools(read_table(spark, odd, "school_register"))))
+    stored = Counter(_rows(schools.load_school_hierarchy(spark, odd)))
+    assert placed == stored
