@@ -63,8 +63,8 @@ def number_rows(df: DataFrame, group_by: Sequence[str], order_by: Sequence[str |
     group_by = list(group_by)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     keys = [F.col(c) for c in group_by] + order_cols
-    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = cut_lineage(df.repartitionByRange(n, *keys)
+    ranged_rows = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    ranged = cut_lineage(ranged_rows
                          .sortWithinPartitions(*keys)
                          .withColumn("_pz_part", F.spark_partition_id())
                          .withColumn("_pz_pos", F.monotonically_increasing_id()))

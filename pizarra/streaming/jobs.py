@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pizarra.plans.posts import remove_stopwords, tokenize
-from pizarra.streaming.upserts import add, greatest, latest_state, least, upsert_batch
+from pizarra.streaming.upserts import compact, read_state, upsert_batch
 
 def event_stream(spark: SparkSession, source: str, schema: StructType, id_column: str,
                  files_per_batch: int = 1) -> DataFrame:
@@ -38,9 +38,11 @@ def event_stream(spark: SparkSession, source: str, schema: StructType, id_column
     return stream.dropDuplicates([id_column])
 
 
-def final_state(spark: SparkSession, state: str, schema: str) -> DataFrame:
-    """The newest version of a state table, or an empty table when nothing arrived."""
-    latest = latest_state(spark, state)
+def final_state(spark: SparkSession, state: str, keys: list[str], combine: dict[str, str],
+                schema: str) -> DataFrame:
+    """Compact the state table to one row per key and read it; empty when nothing arrived."""
+    compact(spark, state, keys, combine)
+    latest = read_state(spark, state, keys, combine)
     return spark.createDataFrame([], schema) if latest is None else latest
 
 
@@ -64,11 +66,11 @@ def ingest_submissions(spark: SparkSession, source: str, state: str, checkpoint:
         agg = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_submissions"),
                                        F.min("date_resolution").alias("first_submitted_at"),
                                        F.max("date_resolution").alias("last_submitted_at"))
-        upsert_batch(agg, batch_id, state, keys, {"n_submissions": add, "first_submitted_at": least,
-                                                  "last_submitted_at": greatest})
+        upsert_batch(agg, batch_id, state, keys, combine)
 
+    combine = {"n_submissions": "sum", "first_submitted_at": "min", "last_submitted_at": "max"}
     run_to_end(stream, handle, checkpoint, "ingest_submissions")
-    return final_state(spark, state, "user_id bigint, activity_id bigint, n_submissions bigint, "
+    return final_state(spark, state, keys, combine, "user_id bigint, activity_id bigint, n_submissions bigint, "
                        "first_submitted_at timestamp_ntz, last_submitted_at timestamp_ntz").select(
         *keys, "n_submissions", "first_submitted_at", "last_submitted_at")
 
@@ -82,10 +84,10 @@ def submissions_per_hour(spark: SparkSession, source: str, state: str, checkpoin
     def handle(batch: DataFrame, batch_id: int) -> None:
         agg = (batch.withColumn("window_start", F.window("date_resolution", "1 hour").start)
                .groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
-        upsert_batch(agg, batch_id, state, keys, {"n": add})
+        upsert_batch(agg, batch_id, state, keys, {"n": "sum"})
 
     run_to_end(stream, handle, checkpoint, "submissions_per_hour")
-    return final_state(spark, state, "activity_id bigint, window_start timestamp_ntz, n bigint").select(
+    return final_state(spark, state, keys, {"n": "sum"}, "activity_id bigint, window_start timestamp_ntz, n bigint").select(
         *keys, "n")
 
 
@@ -101,10 +103,11 @@ def late_arrivals(spark: SparkSession, source: str, state: str, checkpoint: str)
         agg = (batch.withColumn("day", F.to_date("received_at")).groupBy(*keys)
                .agg(F.count(F.lit(1)).alias("n"), F.count_if(late).alias("n_late"),
                     F.max(delay).alias("max_delay_seconds")))
-        upsert_batch(agg, batch_id, state, keys, {"n": add, "n_late": add, "max_delay_seconds": greatest})
+        upsert_batch(agg, batch_id, state, keys, combine)
 
+    combine = {"n": "sum", "n_late": "sum", "max_delay_seconds": "max"}
     run_to_end(stream, handle, checkpoint, "late_arrivals")
-    return final_state(spark, state, "day date, n bigint, n_late bigint, max_delay_seconds bigint").select(
+    return final_state(spark, state, keys, combine, "day date, n bigint, n_late bigint, max_delay_seconds bigint").select(
         "day", "n", "n_late", "max_delay_seconds")
 
 
@@ -119,7 +122,7 @@ def daily_word_counts(spark: SparkSession, source: str, state: str, checkpoint:
         days = docs.select("post_id", F.to_date("created_at").alias("day"))
         tokens = remove_stopwords(tokenize(docs))
         agg = tokens.join(days, "post_id").groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        upsert_batch(agg, batch_id, state, keys, {"n": add})
+        upsert_batch(agg, batch_id, state, keys, {"n": "sum"})
 
     run_to_end(stream, handle, checkpoint, "daily_word_counts")
-    return final_state(spark, state, "day date, word string, n bigint").select(*keys, "n")
+    return final_state(spark, state, keys, {"n": "sum"}, "day date, word string, n bigint").select(*keys, "n")

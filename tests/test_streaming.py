@@ -42,3 +42,20 @@ def test_late_arrivals_per_day(spark):
     got = jobs.late_arrivals(spark, f"{root}/source", f"{root}/state", f"{root}/checkpoint").collect()
     by_day = {r.day: (r.n, r.n_late, r.max_delay_seconds) for r in got}
     assert by_day == {datetime.date(2025, 5, 1): (1, 0, 3600), datetime.date(2025, 5, 2): (1, 1, 30 * 3600)}
+
+
+def test_batches_of_only_redeliveries_and_snapshots(spark):
+    from pizarra.streaming import upserts
+
+    root = tempfile.mkdtemp(prefix="pizarra-stream-test-")
+    original = upserts.SNAPSHOT_EVERY
+    upserts.SNAPSHOT_EVERY = 2
+    try:
+        batches = [[_submission(1, 1, 1, 0, 1)], [_submission(1, 1, 1, 0, 1)],
+                   [_submission(2, 1, 1, 3, 4)], [_submission(3, 2, 1, 3, 5)], [_submission(3, 2, 1, 3, 5)]]
+        for rows in batches:
+            spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{root}/source", mode="append")
+        got = jobs.ingest_submissions(spark, f"{root}/source", f"{root}/state", f"{root}/checkpoint")
+    finally:
+        upserts.SNAPSHOT_EVERY = original
+    assert {(r.user_id, r.activity_id, r.n_submissions) for r in got.collect()} == {(1, 1, 2), (2, 1, 1)}
