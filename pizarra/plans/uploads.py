@@ -41,6 +41,7 @@ def read_uploaded_lines(spark: SparkSession, path: str, quote: str = "'") -> Dat
 
 
 def csv_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The CSV uploads with their declared date formats."""
     return (read_table(spark, base_dir, "uploads")
             .where(F.col("file_kind") == "csv")
             .select("dataset_id", "date_format"))
