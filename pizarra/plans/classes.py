@@ -83,6 +83,7 @@ def deadline_status(graded: Column, submitted: Column, end_date: Column, late_al
 
 
 def status_rows(spark: SparkSession, base_dir: str, as_of: datetime.date) -> DataFrame:
+    """Each assigned pair of an existing activity with its deadline status on ``as_of``."""
     pairs = assigned_pairs(read_table(spark, base_dir, "assignments"))
     activities = read_table(spark, base_dir, "activities").select(
         "activity_id", "course_id", "end_date", "enable_expired_date")
