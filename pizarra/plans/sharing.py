@@ -22,8 +22,12 @@ PAGE_SIZE = 10
 
 
 def visible_items(uploads: DataFrame, users: DataFrame, grants: DataFrame, enrolments: DataFrame,
-                  courses: DataFrame) -> DataFrame:
-    """Distinct (user_id, dataset_id, reason) rows: public, owner, school or course."""
+                  courses: DataFrame, schools: DataFrame | None = None) -> DataFrame:
+    """Distinct (user_id, dataset_id, reason) rows: public, owner, school or course.
+
+    A grant naming a course missing from ``courses``, or a school missing
+    from ``schools`` (register codes, when given), reaches nobody.
+    """
     users = users.select("user_id", "cue")
     public = uploads.where(F.col("share") == "publico").select(
         F.lit(None).cast("bigint").alias("user_id"), "dataset_id", F.lit("public").alias("reason"))
@@ -31,6 +35,9 @@ def visible_items(uploads: DataFrame, users: DataFrame, grants: DataFrame, enrol
              .select("user_id", "dataset_id", F.lit("owner").alias("reason")))
     protected = uploads.where(F.col("share") == "protegido").select("dataset_id")
     school_grants = grants.where(F.col("grant_kind") == "establishment").select("dataset_id", "cue")
+    if schools is not None:
+        school_grants = school_grants.join(schools.select(F.col("cue_anexo").alias("cue")).distinct(),
+                                           "cue", "left_semi")
     school = (school_grants.join(protected, "dataset_id").join(users, "cue")
               .select("user_id", "dataset_id", F.lit("school").alias("reason")))
     course_grants = grants.where(F.col("grant_kind") == "course").select("dataset_id", "course_id")
@@ -46,7 +53,8 @@ def visible_items(uploads: DataFrame, users: DataFrame, grants: DataFrame, enrol
 def _visibility(spark: SparkSession, base_dir: str) -> DataFrame:
     return visible_items(read_table(spark, base_dir, "uploads"), read_table(spark, base_dir, "app_users"),
                          read_table(spark, base_dir, "dataset_grants"),
-                         read_table(spark, base_dir, "enrolments"), read_table(spark, base_dir, "courses"))
+                         read_table(spark, base_dir, "enrolments"), read_table(spark, base_dir, "courses"),
+                         read_table(spark, base_dir, "school_register"))
 
 
 def dataset_visibility_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -124,7 +132,7 @@ UNION
 SELECT a.user_id, g.dataset_id, 'school' FROM dataset_grants g
   JOIN uploads u ON u.dataset_id = g.dataset_id AND u.share = 'protegido'
   JOIN app_users a ON a.cue = g.cue
-  WHERE g.grant_kind = 'establishment'
+  WHERE g.grant_kind = 'establishment' AND g.cue IN (SELECT cue_anexo FROM school_register)
 UNION
 SELECT m.user_id, g.dataset_id, 'course' FROM dataset_grants g
   JOIN (SELECT e.course_id, e.user_id FROM enrolments e JOIN courses c ON c.course_id = e.course_id
