@@ -271,7 +271,7 @@ def upload_value_links(spark: SparkSession, base_dir: str) -> DataFrame:
                                               dictionary.value_id)
 
 
-# Reference SQL (DuckDB) for the typed records: the contract of typed_readings.
+# Reference SQL (DuckDB) for the typed records: what typed_readings returns.
 TYPED_READINGS_SQL = f"""
 SELECT dataset_id, row_number() OVER (PARTITION BY dataset_id ORDER BY row_no) AS record_id, row_no,
        {date_sql('fecha', 'date_format')} AS fecha,
