@@ -16,7 +16,8 @@ CHART_JOBS = [charts.bar_chart_counts, charts.line_chart_series, charts.table_ch
               charts.map_chart_points, charts.column_value_facets, charts.inspect_chart_records,
               people.flatten_person_vehicles, people.brand_name_counts, people.nested_inspect_records,
               schools.school_user_counts, classes.activity_status_report, classes.validate_user_registrations,
-              sharing.dataset_visibility_report, posts.post_word_counts, posts.cloud_word_weights]
+              sharing.dataset_visibility_report, posts.post_word_counts, posts.cloud_word_weights,
+              posts.top_post_words, charts.table_chart_pivot, charts.pie_tail_drill_down]
 
 
 @pytest.mark.parametrize("job", CHART_JOBS, ids=lambda j: j.__name__)
@@ -24,6 +25,7 @@ def test_no_python_and_no_cartesian_product(spark, tiny, job):
     plan = _plan(job(spark, tiny))
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "SortAggregate" not in plan
 
 
 def test_scan_reads_only_needed_columns(spark, tiny):
