@@ -161,3 +161,15 @@ def test_top_words_ties_go_to_first_seen(spark):
     docs = _posts(spark, ["beta alfa", "alfa beta gama"])
     top = top_words(tokenize(docs), 3).orderBy("rank").collect()
     assert [r.word for r in top] == ["beta", "alfa", "gama"]
+
+
+def test_number_rows_numbers_a_hot_group_cut_into_many_range_partitions(spark):
+    # Group 1 holds almost every row, so the range partitioning cuts it into many pieces.
+    rows = [(1, f"v{i:05d}") for i in range(6000)] + [(2, f"w{i:03d}") for i in range(30)]
+    df = spark.createDataFrame(rows, "g long, v string").repartition(4)
+    numbered = number_rows(df, ["g"], ["v"], num_partitions=8)
+    got = sorted((r.g, r.v, r.id) for r in numbered.collect())
+    for g in (1, 2):
+        mine = [(v, i) for gg, v, i in got if gg == g]
+        assert [i for _, i in mine] == list(range(1, len(mine) + 1))
+        assert [v for v, _ in mine] == sorted(v for v, _ in mine)
