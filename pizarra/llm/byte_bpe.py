@@ -17,13 +17,12 @@ from __future__ import annotations
 
 import base64
 import json
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +33,7 @@ SPLIT_PATTERN = (r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 
 #: Words of more bytes than this are merged by the tokenizer library, as a fold takes quadratic time.
 _LONGEST_FOLDED = 400
+_PLACES = 512
 _BUCKETS = 1 << 15
 _BYTES = "ISO-8859-1"
 
@@ -50,16 +50,21 @@ def _let(value: Column, body) -> Column:
 
 
 def _rank_map(ranks: dict[bytes, int]) -> Column:
-    """A literal map from byte text to rank, in buckets by checksum so that a lookup compares few keys."""
+    """A literal map from byte text to rank, in buckets by hash so that a lookup compares few keys."""
+    tokens = pa.table({"token": [token.decode(_BYTES) for token in ranks], "rank": list(ranks.values())})
+    hashed = SparkSession.active().createDataFrame(tokens).select("token", "rank", _bucket(F.col("token")).alias("bucket"))
     buckets: list[dict[str, int]] = [{} for _ in range(_BUCKETS)]
-    for token, rank in ranks.items():
-        text = token.decode(_BYTES)
-        buckets[zlib.crc32(text.encode()) % _BUCKETS][text] = rank
+    for token, rank, bucket in hashed.collect():  # as many rows as the vocabulary has tokens
+        buckets[bucket][token] = rank
     return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
 
 
+def _bucket(piece: Column) -> Column:
+    return F.hash(piece).bitwiseAND(_BUCKETS - 1)
+
+
 def _rank(table: Column, piece: Column) -> Column:
-    return F.element_at(F.get(table, (F.crc32(piece) % _BUCKETS).cast("int")), piece)
+    return F.element_at(F.get(table, _bucket(piece)), piece)
 
 
 def encode_words(words: Column, ranks: dict[bytes, int]) -> Column:
@@ -71,30 +76,32 @@ def encode_words(words: Column, ranks: dict[bytes, int]) -> Column:
     """
 
     def encode(word: Column, table: Column) -> Column:
-        def ranks_of(starts: Column, pieces: int) -> Column:
-            """The rank of every run of so many adjacent pieces; null where the vocabulary has no such token."""
-            return F.zip_with(starts, F.slice(starts, pieces + 1, F.size(starts)),
-                              lambda a, b: _rank(table, F.substring(word, a, b - a)))
+        def joined(starts: Column, pieces: int) -> Column:
+            """The text of each run of so many adjacent pieces."""
+            return F.transform(F.slice(starts, 1, F.size(starts) - pieces),
+                               lambda start, i: F.substring(word, start, F.get(starts, i + pieces) - start))
 
         def step(starts: Column, _: Column) -> Column:
-            return _let(ranks_of(starts, 2), lambda pairs: F.coalesce(
-                F.array_remove(starts, F.get(starts, F.array_position(pairs, F.array_min(pairs)).cast("int"))),
-                starts))
+            # One number per pair of pieces, ordered by rank and then by place, that ends in the second one's start.
+            pairs = F.transform(joined(starts, 2), lambda piece, i: _rank(table, piece) * _PLACES + F.get(starts, i + 1))
+            return F.when(F.size(starts) > 2, F.coalesce(
+                F.array_remove(starts, F.array_min(pairs).bitwiseAND(_PLACES - 1)), starts)).otherwise(starts)
 
-        folded = F.aggregate(F.sequence(F.lit(2), F.length(word)), F.sequence(F.lit(1), F.length(word) + 1),
-                             step, lambda starts: F.filter(ranks_of(starts, 1), lambda r: r.isNotNull()))
+        folded = F.aggregate(F.sequence(F.lit(2), F.length(word)), F.sequence(F.lit(1), F.length(word) + 1), step,
+                             lambda starts: F.transform(joined(starts, 1), lambda piece: _rank(table, piece)))
         whole = _rank(table, word)
         return F.when(whole.isNotNull(), F.array(whole)).when(F.length(word) <= _LONGEST_FOLDED, folded)
 
     return _let(_rank_map(ranks), lambda table: F.transform(words, lambda word: encode(word, table)))
 
 
-def encode_documents(docs: DataFrame, text: str, ranks: dict[bytes, int], name: str = "token_ids") -> DataFrame:
-    """Replace the text column by its token ids, an integer array called ``name``.
+def encode_documents(docs: DataFrame, text: str, ranks: dict[bytes, int], name: str = "token_ids",
+                     packed: str = "packed_ids") -> DataFrame:
+    """Replace the text column by its token ids: an integer array, and the same as little-endian 32-bit numbers.
 
-    All other columns stay, except one that already has that name.
+    All other columns stay, except those that already have the new names.
     """
-    kept = [field for field in docs.schema if field.name not in (text, name)]
+    kept = [field for field in docs.schema if field.name not in (text, name, packed)]
     row = T.StructType([*kept, T.StructField(name, T.ArrayType(T.IntegerType()))])
     words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
     blocks = docs.select(*(F.col(f"`{field.name}`") for field in kept), words.alias(name)).mapInArrow(
@@ -107,9 +114,9 @@ def encode_documents(docs: DataFrame, text: str, ranks: dict[bytes, int], name:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
-                yield from _block_rows(*(batch.column(k).slice(at, 1).flatten() for k in range(3)), ranks)
+                yield from _block_rows(*(batch.column(k).slice(at, 1).flatten() for k in range(3)), ranks, packed)
 
-    return encoded.mapInArrow(look_up, row)
+    return encoded.mapInArrow(look_up, T.StructType([*row.fields, T.StructField(packed, T.BinaryType())]))
 
 
 def _number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +133,7 @@ def _as_one(values: pa.Array) -> pa.ListArray:
 
 
 def _block_rows(rows: pa.StructArray, ids: pa.ListArray, long: pa.Array,
-                ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+                ranks: dict[bytes, int], packed: str) -> Iterator[pa.RecordBatch]:
     """The block's documents with the ids of their words joined."""
     if len(long):
         whole = tiktoken.Encoding("word", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
@@ -137,14 +144,16 @@ def _block_rows(rows: pa.StructArray, ids: pa.ListArray, long: pa.Array,
     *kept, lists = rows.flatten()
     index, offsets = lists.flatten().to_numpy(), lists.offsets.to_numpy()
     offsets = offsets - offsets[0]
-    names = [field.name for field in rows.type]
+    names = [*(field.name for field in rows.type), packed]
     for first, last in row_slices(offsets):
         part = offsets[first:last + 1]
         tokens, lengths = gather(values, starts, index[part[0]:part[-1]])
         ends = np.concatenate([[0], np.cumsum(lengths)])[part - part[0]]
         yield pa.RecordBatch.from_arrays(
             [*(column.slice(first, last - first) for column in kept),
-             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens, pa.int32()))], names)
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens, pa.int32())),
+             pa.BinaryArray.from_buffers(pa.binary(), last - first, [
+                 None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(tokens.astype("<u4"))])], names)
 
 
 def decode_ids(ids: Column, ranks: dict[bytes, int]) -> Column:

@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 import zlib
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +34,6 @@ def _ids_crc32(ids: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(own.values.to_numpy().astype("<u4").tobytes()) for own in ids], pa.int64())
 
 
-@F.arrow_udf("binary")
-def _packed(ids: pa.Array) -> pa.Array:
-    values, offsets = ids.flatten().to_numpy().astype("<u4"), ids.offsets.to_numpy()
-    offsets = offsets - offsets[0]
-    return pa.array([values[a:b].tobytes() for a, b in zip(offsets, offsets[1:])], pa.binary())
-
-
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages the site rules block or allow."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
@@ -107,7 +99,7 @@ def token_digests(docs: DataFrame) -> DataFrame:
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     encoded = byte_bpe.encode_documents(docs, "text", ranks)
     return encoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
-                          F.sha2(_packed("token_ids"), 256).alias("ids_sha256"),
+                          F.sha2("packed_ids", 256).alias("ids_sha256"),
                           F.sha2(byte_bpe.decode_ids(F.col("token_ids"), ranks), 256).alias("decoded_sha256"))
 
 
