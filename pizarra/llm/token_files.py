@@ -12,10 +12,13 @@ ids stay apart in any order; null ids are stored as the least 64-bit integer.
 
 from __future__ import annotations
 
+import itertools
+import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,56 +30,43 @@ from pizarra.sources.tables import cut_lineage
 
 _FILES = "part int, path string, documents bigint, tokens bigint"
 _NULL_ID = -(2**63)
-_KNOWN_WORDS = 400_000
 
 
-class WordTokens:
-    """Token ids of words, each encoded once while it is remembered.
+def word_tokens(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Token ids of words, joined, with their offsets, and the place of each word in these.
 
-    Only for tokenizers that drop white space and treat words between spaces
-    separately. Words are remembered up to a number that bounds memory.
+    Words that differ only in the case of A-Z are encoded once.
     """
-
-    def __init__(self, tokenizer: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.forget()
-
-    def forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.values, self.offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
-
-    def of(self, words: list[str]) -> np.ndarray:
-        """The number of each word, under which ``values`` and ``offsets`` hold its ids."""
-        if len(self.number) > _KNOWN_WORDS:
-            self.forget()
-        new = [word for word in words if word not in self.number]
-        encoded = [entry.ids for part in range(0, len(new), 10_000)
-                   for entry in self.tokenizer.encode_batch_fast(new[part:part + 10_000], add_special_tokens=False)]
-        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-        ends = np.cumsum([len(ids) for ids in encoded], dtype=np.int64) + self.offsets[-1]
-        self.offsets = np.concatenate([self.offsets, ends])
-        self.values = np.concatenate([self.values, *(np.array(ids, np.uint32) for ids in encoded)])
-        return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+    distinct = pc.ascii_lower(words).dictionary_encode()
+    values, lengths = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
+    for start in range(0, len(distinct.dictionary), 4096):
+        ids = [found.ids for found in tokenizer.encode_batch_fast(distinct.dictionary.slice(start, 4096).to_pylist(),
+                                                                  add_special_tokens=False)]
+        lengths.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+        values.append(np.fromiter(itertools.chain.from_iterable(ids), np.uint32))
+    return np.concatenate(values), np.cumsum(np.concatenate(lengths)), distinct.indices.to_numpy()
 
 
 def write_tokens(docs: DataFrame, id_column: str, text: str, tokenizer: str, end_id: int, folder: str) -> DataFrame:
     """Write the token files in ascending order of id and return a row per file with its ``base``.
 
-    ``tokenizer`` is the JSON text of a tokenizer that drops white space.
+    ``tokenizer`` is the JSON text of a tokenizer that lower-cases texts, drops white space and separates words there
+    and between a letter and a full stop or comma. Each word of a batch of documents is encoded once.
     """
     kind = "<u2" if max(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, path = WordTokens(tokenizer), task_file(folder, f".{kind[1:]}")
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
+        encoder, path = Tokenizer.from_str(tokenizer), task_file(folder, f".{kind[1:]}")
         documents = tokens = 0
         with writing(f"{path}.bin") as bin_, writing(f"{path}.idx") as idx, writing(f"{path}.doc") as doc:
             for batch in batches:
                 words, index, offsets = number_words(batch.column(1))
-                numbers = known.of(words.to_pylist())
+                values, starts, places = word_tokens(encoder, words)
                 doc.write(batch.column(0).fill_null(_NULL_ID).to_numpy().astype("<i8").tobytes())
                 for first, last in row_slices(offsets):
                     part = offsets[first:last + 1]
-                    ids, lengths = gather(known.values, known.offsets, numbers[index[part[0]:part[-1]]])
+                    ids, lengths = gather(values, starts, places[index[part[0]:part[-1]]])
                     ends = np.concatenate([[0], np.cumsum(lengths)])[part - part[0]]
                     ids = np.insert(ids, ends[1:], end_id).astype(kind)
                     idx.write((tokens + ends[:-1] + np.arange(last - first)).astype("<i8").tobytes())
@@ -88,7 +78,7 @@ def write_tokens(docs: DataFrame, id_column: str, text: str, tokenizer: str, end
                                           pa.array([documents]), pa.array([tokens])],
                                          ["part", "path", "documents", "tokens"])
 
-    words = F.split(F.coalesce(F.col("text"), F.lit("")), "[ \n]+")
+    words = F.split(F.coalesce(F.col("text"), F.lit("")), r"[ \n]+|(?<=\p{L})(?=[.,])")
     ordered = (docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text).alias("text"))
                .repartitionByRange("id").sortWithinPartitions("id"))
     files = cut_lineage(ordered.select("id", words.alias("words")).mapInArrow(write, _FILES))
