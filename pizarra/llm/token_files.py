@@ -13,7 +13,9 @@ ids stay apart in any order; null ids are stored as the least 64-bit integer.
 from __future__ import annotations
 
 import itertools
+import json
 import os
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from pizarra.llm.files import mapped, task_file, writing
 from pizarra.llm.ragged import gather, number_words, row_slices
@@ -32,37 +34,60 @@ _FILES = "part int, path string, documents bigint, tokens bigint"
 _NULL_ID = -(2**63)
 
 
-def word_tokens(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Token ids of words, joined, with their offsets, and the place of each word in these.
+class WordEncoder:
+    """Encodes words apart from each other, as their tokenizer would in a text.
 
-    Words that differ only in the case of A-Z are encoded once.
+    Lower-case words of composed letters need no normalising or cutting. Many
+    of them are encoded in one go, as a token that ends a word says so.
     """
-    distinct = pc.ascii_lower(words).dictionary_encode()
-    values, lengths = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
-    for start in range(0, len(distinct.dictionary), 4096):
-        ids = [found.ids for found in tokenizer.encode_batch_fast(distinct.dictionary.slice(start, 4096).to_pylist(),
-                                                                  add_special_tokens=False)]
-        lengths.append(np.fromiter(map(len, ids), np.int64, len(ids)))
-        values.append(np.fromiter(itertools.chain.from_iterable(ids), np.uint32))
-    return np.concatenate(values), np.cumsum(np.concatenate(lengths)), distinct.indices.to_numpy()
+
+    def __init__(self, tokenizer: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
+        self.whole, self.plain = Tokenizer.from_str(tokenizer), Tokenizer.from_str(tokenizer)
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        suffix = json.loads(tokenizer)["model"]["end_of_word_suffix"]
+        vocabulary = self.whole.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of words, joined, with their offsets, and the place of each word in these."""
+        distinct = pc.ascii_lower(words).dictionary_encode()
+        names = distinct.dictionary.to_pylist()
+        plain = np.fromiter((word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word)
+                             for word in names), bool, len(names))
+        values, lengths = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
+        easy, other = ([names[k] for k in np.flatnonzero(which)] for which in (plain, ~plain))
+        for start in range(0, len(easy), 4096):
+            ids = np.array(self.plain.encode(" ".join(easy[start:start + 4096]), add_special_tokens=False).ids, np.uint32)
+            values.append(ids)
+            lengths.append(np.diff(np.flatnonzero(self.ends[ids]), prepend=-1))
+        for start in range(0, len(other), 4096):
+            found = [one.ids for one in self.whole.encode_batch_fast(other[start:start + 4096], add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            values.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32))
+        place = np.empty(len(names), np.int64)
+        place[np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])] = np.arange(len(names))
+        return np.concatenate(values), np.cumsum(np.concatenate(lengths)), place[distinct.indices.to_numpy()]
 
 
 def write_tokens(docs: DataFrame, id_column: str, text: str, tokenizer: str, end_id: int, folder: str) -> DataFrame:
     """Write the token files in ascending order of id and return a row per file with its ``base``.
 
     ``tokenizer`` is the JSON text of a tokenizer that lower-cases texts, drops white space and separates words there
-    and between a letter and a full stop or comma. Each word of a batch of documents is encoded once.
+    and between a letter and a full stop or comma, and marks the ends of words. Each word of a batch of documents is encoded once.
     """
     kind = "<u2" if max(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
-        encoder, path = Tokenizer.from_str(tokenizer), task_file(folder, f".{kind[1:]}")
+        encoder, path = WordEncoder(tokenizer), task_file(folder, f".{kind[1:]}")
         documents = tokens = 0
         with writing(f"{path}.bin") as bin_, writing(f"{path}.idx") as idx, writing(f"{path}.doc") as doc:
             for batch in batches:
                 words, index, offsets = number_words(batch.column(1))
-                values, starts, places = word_tokens(encoder, words)
+                values, starts, places = encoder.encode(words)
                 doc.write(batch.column(0).fill_null(_NULL_ID).to_numpy().astype("<i8").tobytes())
                 for first, last in row_slices(offsets):
                     part = offsets[first:last + 1]
@@ -78,7 +103,7 @@ def write_tokens(docs: DataFrame, id_column: str, text: str, tokenizer: str, end
                                           pa.array([documents]), pa.array([tokens])],
                                          ["part", "path", "documents", "tokens"])
 
-    words = F.split(F.coalesce(F.col("text"), F.lit("")), r"[ \n]+|(?<=\p{L})(?=[.,])")
+    words = F.split(F.coalesce(F.col("text"), F.lit("")), r"[ \n]+|(?=[.,])(?<=\p{L})")
     ordered = (docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text).alias("text"))
                .repartitionByRange("id").sortWithinPartitions("id"))
     files = cut_lineage(ordered.select("id", words.alias("words")).mapInArrow(write, _FILES))
