@@ -21,7 +21,7 @@ def gather(values: np.ndarray, offsets: np.ndarray, index: np.ndarray) -> tuple[
     return values[np.arange(total) + np.repeat(offsets[index] - (ends - lengths), lengths)], lengths
 
 
-def row_slices(offsets: np.ndarray, most: int = 1 << 20) -> list[tuple[int, int]]:
+def row_slices(offsets: np.ndarray, most: int = 1 << 18) -> list[tuple[int, int]]:
     """Consecutive row ranges of about ``most`` values each; a longer row stands alone."""
     slices, start = [], 0
     while start < len(offsets) - 1:
