@@ -60,10 +60,6 @@ def parse_integer(c: Column | str) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
 
 
-def date_shape(fmt: str) -> str:
-    """Anchored regular expression for the exact digit layout of a format."""
-    body = re.sub(r"yyyy|yy|dd|MM", lambda m: "[0-9]{%d}" % len(m.group(0)), fmt)
-    return "^" + body + "$"
 
 
 def parse_date(c: Column | str, fmt: Column | str) -> Column:

@@ -75,7 +75,7 @@ def bipartite_components(memberships: DataFrame, member: str, group: str) -> Dat
     return connected_components(memberships.where(F.col(member).isNotNull()).select(member), edges, member)
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Weighted PageRank of an undirected graph: columns ``node`` and ``score``, which add up to 1.
 
     A node passes rank to its neighbours in proportion to edge weight; a node

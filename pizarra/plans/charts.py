@@ -52,6 +52,12 @@ def table_chart_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     return cells.select("dataset_id", "financiacion", "resultado", "n")
 
 
+def pivot_table_wide(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Funding by result counts, one row per funding value with a cell for every result of the dataset."""
+    return (table_chart_pivot(spark, base_dir).groupBy(*G, "financiacion")
+            .agg(F.sort_array(F.collect_list(F.struct("resultado", "n"))).alias("counts")))
+
+
 def pie_chart_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records per date as pie slices; beyond ten dates the nine earliest are kept."""
     typed = typed_readings(spark, base_dir, with_ids=False, columns=("fecha",)).where(F.col("fecha").isNotNull())
@@ -84,6 +90,17 @@ def scatter_chart_points(spark: SparkSession, base_dir: str) -> DataFrame:
         projections.jitter(F.col("y_pos"), 0.3, F.concat(key, F.lit(":y"))).alias("y"))
 
 
+def scatter_chart_single_axis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One point per record along temperature, all in one category of the other axis, with jitter."""
+    typed = typed_readings(spark, base_dir, columns=("temperatura",)).where(F.col("temperatura").isNotNull())
+    placed = typed.join(summaries.dense_positions(typed, G, "temperatura", "x_pos"), [*G, "temperatura"])
+    key = F.concat_ws(":", F.col("dataset_id").cast("string"), F.col("record_id").cast("string"))
+    return placed.select(
+        "dataset_id", "record_id", "temperatura", F.lit("unico valor").alias("y_category"),
+        projections.jitter(F.col("x_pos"), 0.5, F.concat(key, F.lit(":x"))).alias("x"),
+        projections.jitter(F.lit(0), 0.3, F.concat(key, F.lit(":y"))).alias("y"))
+
+
 def map_chart_points(spark: SparkSession, base_dir: str) -> DataFrame:
     """One point per record with coordinates, in Web Mercator metres."""
     typed = typed_readings(spark, base_dir, columns=("latitud", "longitud")).where(
@@ -248,6 +265,19 @@ SELECT k.dataset_id, k.record_id, k.temperatura, k.resultado,
 FROM k JOIN xs USING (dataset_id, temperatura) JOIN ys USING (dataset_id, resultado)
 """
 
+SCATTER_CHART_SINGLE_AXIS_SQL = f"""
+WITH {_T},
+k AS (SELECT * FROM typed WHERE temperatura IS NOT NULL),
+xs AS (SELECT dataset_id, temperatura, dense_rank() OVER (PARTITION BY dataset_id ORDER BY temperatura) - 1 AS x_pos
+       FROM (SELECT DISTINCT dataset_id, temperatura FROM k))
+SELECT k.dataset_id, k.record_id, k.temperatura, 'unico valor' AS y_category,
+       x_pos + 0.5 * (('0x' || substr(md5(k.dataset_id || ':' || k.record_id || ':x'), 1, 8))::BIGINT
+                      / 4294967296.0 - 0.5) AS x,
+       0.3 * (('0x' || substr(md5(k.dataset_id || ':' || k.record_id || ':y'), 1, 8))::BIGINT
+              / 4294967296.0 - 0.5) AS y
+FROM k JOIN xs USING (dataset_id, temperatura)
+"""
+
 MAP_CHART_POINTS_SQL = f"""
 WITH {_T}
 SELECT dataset_id, record_id, latitud, longitud,

@@ -22,11 +22,11 @@ PAGE_SIZE = 10
 
 
 def visible_items(uploads: DataFrame, users: DataFrame, grants: DataFrame, enrolments: DataFrame,
-                  courses: DataFrame, schools: DataFrame | None = None) -> DataFrame:
+                  courses: DataFrame) -> DataFrame:
     """Distinct (user_id, dataset_id, reason) rows: public, owner, school or course.
 
-    A grant naming a course missing from ``courses``, or a school missing
-    from ``schools`` (register codes, when given), reaches nobody.
+    A grant naming a course missing from ``courses``, or a school that no
+    user has, reaches nobody.
     """
     users = users.select("user_id", "cue")
     public = uploads.where(F.col("share") == "publico").select(
@@ -35,9 +35,6 @@ def visible_items(uploads: DataFrame, users: DataFrame, grants: DataFrame, enrol
              .select("user_id", "dataset_id", F.lit("owner").alias("reason")))
     protected = uploads.where(F.col("share") == "protegido").select("dataset_id")
     school_grants = grants.where(F.col("grant_kind") == "establishment").select("dataset_id", "cue")
-    if schools is not None:
-        school_grants = school_grants.join(schools.select(F.col("cue_anexo").alias("cue")).distinct(),
-                                           "cue", "left_semi")
     school = (school_grants.join(protected, "dataset_id").join(users, "cue")
               .select("user_id", "dataset_id", F.lit("school").alias("reason")))
     course_grants = grants.where(F.col("grant_kind") == "course").select("dataset_id", "course_id")
@@ -53,8 +50,7 @@ def visible_items(uploads: DataFrame, users: DataFrame, grants: DataFrame, enrol
 def _visibility(spark: SparkSession, base_dir: str) -> DataFrame:
     return visible_items(read_table(spark, base_dir, "uploads"), read_table(spark, base_dir, "app_users"),
                          read_table(spark, base_dir, "dataset_grants"),
-                         read_table(spark, base_dir, "enrolments"), read_table(spark, base_dir, "courses"),
-                         read_table(spark, base_dir, "school_register"))
+                         read_table(spark, base_dir, "enrolments"), read_table(spark, base_dir, "courses"))
 
 
 def dataset_visibility_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -73,27 +69,31 @@ def dataset_reach_by_school(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_distinct(F.when(F.col("reason") == "course", F.col("user_id"))).alias("n_by_course"))
 
 
-def course_datasets_unattached(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For each course, the datasets its teacher may use that are not attached to it yet.
+def course_dataset_choices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per course, the datasets attached to it and those its teacher may attach, with their owners.
 
-    Usable: owned by the course's teacher, public, or protected and shared
-    with the course's school. Every public dataset is usable by every
-    course, so that branch is the product of the course catalog and the
-    public datasets; both are catalogs, not event data.
+    A public dataset is open to every course, so it is listed once, with a
+    null course, instead of once for each course.
     """
-    courses = read_table(spark, base_dir, "courses").select("course_id", "owner_id", "cue")
-    uploads = read_table(spark, base_dir, "uploads").select("dataset_id", "owner_id", "share")
+    courses = read_table(spark, base_dir, "courses").select("course_id", F.col("owner_id").alias("teacher_id"), "cue")
+    uploads = read_table(spark, base_dir, "uploads").select("dataset_id", "owner_id", "share", "name")
     grants = read_table(spark, base_dir, "dataset_grants")
-    owned = courses.join(uploads.select("dataset_id", "owner_id"), "owner_id").select("course_id", "dataset_id")
-    public = courses.select("course_id").crossJoin(
-        uploads.where(F.col("share") == "publico").select("dataset_id"))
-    school_grants = (grants.where(F.col("grant_kind") == "establishment").select("dataset_id", "cue")
-                     .join(uploads.where(F.col("share") == "protegido").select("dataset_id"), "dataset_id"))
-    shared = courses.join(school_grants, "cue").select("course_id", "dataset_id")
-    usable = owned.unionByName(public).unionByName(shared).distinct()
-    attached = grants.where((F.col("grant_kind") == "course") & F.col("course_id").isNotNull()) \
-        .select("course_id", "dataset_id")
-    return usable.join(attached, ["course_id", "dataset_id"], "left_anti")
+    pair = ["course_id", "dataset_id"]
+    attached = (grants.where(F.col("grant_kind") == "course").select(*pair).distinct()
+                .join(courses.select("course_id"), "course_id"))
+    closed = uploads.where(F.col("share") != "publico")
+    owned = courses.join(closed, F.col("teacher_id") == F.col("owner_id")).select(*pair)
+    shared = (grants.where(F.col("grant_kind") == "establishment").select("dataset_id", "cue").distinct()
+              .join(closed.where(F.col("share") == "protegido").select("dataset_id"), "dataset_id")
+              .join(courses, "cue").select(*pair))
+    public = uploads.where(F.col("share") == "publico").select(F.lit(None).cast("bigint").alias("course_id"), "dataset_id")
+    available = owned.unionByName(shared).distinct().join(attached, pair, "left_anti").unionByName(public)
+    owners = read_table(spark, base_dir, "app_users").select(
+        F.col("user_id").alias("owner_id"), F.col("name").alias("owner_name"), F.col("surname").alias("owner_surname"))
+    return (attached.withColumn("status", F.lit("attached"))
+            .unionByName(available.withColumn("status", F.lit("available")))
+            .join(uploads, "dataset_id").join(owners, "owner_id", "left")
+            .select(*pair, "status", "name", "owner_name", "owner_surname"))
 
 
 def paginate(df: DataFrame, order: list, page: int, size: int = PAGE_SIZE) -> DataFrame:
@@ -132,7 +132,7 @@ UNION
 SELECT a.user_id, g.dataset_id, 'school' FROM dataset_grants g
   JOIN uploads u ON u.dataset_id = g.dataset_id AND u.share = 'protegido'
   JOIN app_users a ON a.cue = g.cue
-  WHERE g.grant_kind = 'establishment' AND g.cue IN (SELECT cue_anexo FROM school_register)
+  WHERE g.grant_kind = 'establishment'
 UNION
 SELECT m.user_id, g.dataset_id, 'course' FROM dataset_grants g
   JOIN (SELECT e.course_id, e.user_id FROM enrolments e JOIN courses c ON c.course_id = e.course_id
@@ -150,18 +150,22 @@ WHERE v.user_id IS NOT NULL
 GROUP BY 1
 """
 
-COURSE_DATASETS_UNATTACHED_SQL = """
-WITH usable AS (
-  SELECT c.course_id, u.dataset_id FROM courses c JOIN uploads u ON u.owner_id = c.owner_id
-  UNION
-  SELECT c.course_id, u.dataset_id FROM courses c, uploads u WHERE u.share = 'publico'
+COURSE_DATASET_CHOICES_SQL = """
+WITH attached AS (
+  SELECT DISTINCT g.course_id, g.dataset_id FROM dataset_grants g
+  JOIN courses USING (course_id) WHERE g.grant_kind = 'course'),
+open AS (
+  SELECT c.course_id, u.dataset_id FROM courses c JOIN uploads u ON u.owner_id = c.owner_id AND u.share <> 'publico'
   UNION
   SELECT c.course_id, g.dataset_id FROM courses c
     JOIN dataset_grants g ON g.grant_kind = 'establishment' AND g.cue = c.cue
-    JOIN uploads u ON u.dataset_id = g.dataset_id AND u.share = 'protegido')
-SELECT course_id, dataset_id FROM usable x
-WHERE NOT EXISTS (SELECT 1 FROM dataset_grants g WHERE g.grant_kind = 'course'
-                  AND g.course_id = x.course_id AND g.dataset_id = x.dataset_id)
+    JOIN uploads u ON u.dataset_id = g.dataset_id AND u.share = 'protegido'),
+rows AS (
+  SELECT course_id, dataset_id, 'attached' AS status FROM attached
+  UNION ALL SELECT course_id, dataset_id, 'available' FROM (SELECT * FROM open EXCEPT SELECT * FROM attached)
+  UNION ALL SELECT NULL, dataset_id, 'available' FROM uploads WHERE share = 'publico')
+SELECT r.course_id, r.dataset_id, r.status, u.name, a.name AS owner_name, a.surname AS owner_surname
+FROM rows r JOIN uploads u USING (dataset_id) LEFT JOIN app_users a ON a.user_id = u.owner_id
 """
 
 DATASET_SEARCH_PAGE_SQL = """

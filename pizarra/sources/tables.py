@@ -57,4 +57,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def source_tag(base_dir: str) -> str:
     """A short stable name for a table folder, to keep stores of different sources apart."""
-    return hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:16]
+    place = base_dir.rstrip("/") if "://" in base_dir else f"file://{os.path.abspath(base_dir)}"
+    return hashlib.sha1(place.encode()).hexdigest()[:16]

@@ -21,7 +21,7 @@ from pizarra.plans.posts import remove_stopwords, tokenize
 from pizarra.streaming.upserts import compact, read_state, upsert_batch
 
 def event_stream(spark: SparkSession, source: str, schema: StructType, id_column: str,
-                 files_per_batch: int = 1) -> DataFrame:
+                 files_per_batch: int | None = None) -> DataFrame:
     """Stream a folder of Parquet files, one copy per event id.
 
     The de-duplication keeps every id it has seen in the stream's state, so
@@ -33,9 +33,10 @@ def event_stream(spark: SparkSession, source: str, schema: StructType, id_column
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source))
-    return stream.dropDuplicates([id_column])
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(source).dropDuplicates([id_column])
 
 
 def final_state(spark: SparkSession, state: str, keys: list[str], combine: dict[str, str],

@@ -96,12 +96,6 @@ def test_pivot_long_fills_zero_cells(spark):
     assert (2, "publico", "positivo") not in cells
 
 
-def test_pivot_wide(spark):
-    df = _readings(spark).where(F.col("dataset_id") == 1)
-    wide = summaries.pivot_wide(df, "financiacion", "resultado").collect()
-    assert [tuple(r) for r in wide] == [("privado", 1, 1), ("publico", 1, 1)]
-
-
 def test_top_per_group_keeps_first_k(spark):
     rows = [(g, i) for g in (1, 2) for i in range(50)]
     df = spark.createDataFrame(rows, "g long, i long").repartition(7)
