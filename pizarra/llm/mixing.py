@@ -78,7 +78,7 @@ class Mix:
     """
 
     def __init__(self, docs: DataFrame, id_column: str, source: str, text: str, weights, share: float = 1.5,
-                 most_passes: int = 2, seed: int = 7, block_words: int = 250_000, shard_words: int = 50_000_000):
+                 most_passes: int = 2, seed: int = 7, block_words: int = 250_000, shard_words: int = 5_000_000):
         self.id, self.source, self.seed = id_column, source, seed
         spark = docs.sparkSession
         words = F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
