@@ -12,6 +12,7 @@ import zlib
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pizarra.llm import byte_bpe, exact_dedup, language, mixing, simhash, token_files, toxicity, url_rules, vector_dedup, warc
 from pizarra.sources.tables import read_table, run_dir
@@ -29,7 +30,7 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(T.LongType())
 def _ids_crc32(ids: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(own.values.to_numpy().astype("<u4").tobytes()) for own in ids], pa.int64())
 
