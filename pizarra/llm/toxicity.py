@@ -1,18 +1,20 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples and documents are TF-IDF vectors over terms that mark toxic examples:
-words, and word beginnings, which stand for inflected forms. A term that every
-document has stands for ordinary text, so a document without any marked term is
-nearest to clean examples. The examples lie in an inverted index in blocks with
-the greatest weight of each term, which bounds a block's cosines: blocks that
-cannot hold a nearer example are skipped, and the result is exact. The
-neighbours vote by distance, and a logistic curve, fitted on votes about the
-examples themselves, turns votes into chances.
+Examples and documents are TF-IDF vectors over all words of the examples, and
+word beginnings, which stand for inflected forms. A term also weighs by how
+clearly its share of toxic examples differs from its share of clean ones, so a
+few insults count in a long text; a word that no example has tells nothing and
+weighs nothing. A term that every document has stands for ordinary text. The
+examples lie in an inverted index in blocks with the greatest weight of each
+frequent term, which bounds a block's cosines: blocks that cannot hold a nearer
+example are skipped, and the result is exact. The neighbours vote by distance,
+and a logistic curve, fitted on votes about the examples themselves, turns votes
+into chances.
 
 The index holds a sample of at most ``sample_rows`` examples for each label.
 Document frequencies count all documents.
 
-Defined results: a null or empty text has no marked term and is scored as such;
+Defined results: a null or empty text has only the term of ordinary text;
 without labelled examples the score is 0 and there is no evidence.
 """
 
@@ -26,10 +28,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pizarra.llm.ragged import gather, number_words
+from pizarra.llm.ragged import gather, number_words, row_slices
 
 _BEGINNINGS = (4, 5)
-_BLOCK = 64
+_BLOCK = 256
+#: Queries whose cosines with all examples are held at a time.
+_QUERIES = 128
 _NEIGHBOURS = 15
 
 
@@ -42,103 +46,116 @@ def _terms(word: str) -> tuple[str, ...]:
     return (word, *(word[:size] + "*" for size in _BEGINNINGS if len(word) >= size))
 
 
-def term_counts(words: pa.ListArray, number: dict[str, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, term number and count of each known term in a batch of word lists, by row."""
+def term_counts(words: pa.ListArray, number: dict[str, int]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of a batch of word lists: number of lists, then list, term number and count of each known term, by list."""
     distinct, index, offsets = number_words(words)
     known = [[number[term] for term in _terms(word) if term in number] for word in distinct.to_pylist()]
     starts = np.concatenate([[0], np.cumsum([len(terms) for terms in known], dtype=np.int64)])
     values = np.array([term for terms in known for term in terms], np.int64)
-    at = np.flatnonzero(np.diff(starts)[index]) if len(index) else np.empty(0, np.int64)
-    terms, lengths = gather(values, starts, index[at])
-    rows = np.repeat(np.searchsorted(offsets, at, side="right") - 1, lengths)
-    pairs, counts = np.unique(rows * max(len(number), 1) + terms, return_counts=True)
-    return pairs // max(len(number), 1), pairs % max(len(number), 1), counts
+    for first, last in row_slices(offsets):
+        terms, lengths = gather(values, starts, index[offsets[first]:offsets[last]])
+        rows = np.repeat(np.repeat(np.arange(last - first), np.diff(offsets[first:last + 1])), lengths)
+        pairs, counts = np.unique(rows * max(len(number), 1) + terms, return_counts=True)
+        yield last - first, pairs // max(len(number), 1), pairs % max(len(number), 1), counts
 
 
 class BlockMaxIndex:
-    """Exact nearest neighbours by cosine among sparse unit vectors."""
+    """Exact nearest neighbours by cosine among sparse unit vectors.
+
+    Terms that few vectors have are added up from their postings. Frequent terms
+    are dense, and are added only in blocks that can still hold a near vector.
+    """
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], terms: int):
         rows = np.repeat(np.arange(len(vectors)), [len(at) for at, _ in vectors])
         columns, weights = (np.concatenate([vector[k] for vector in vectors]) for k in (0, 1))
-        order = np.lexsort((rows, columns))
+        self.blocks = (len(vectors) + _BLOCK - 1) // _BLOCK
+        frequent = np.flatnonzero(np.bincount(columns, minlength=terms) > len(vectors) / 16)
+        self.place = np.full(terms, -1)
+        self.place[frequent] = np.arange(len(frequent))
+        dense = self.place[columns] >= 0
+        self.dense = np.zeros((len(frequent), self.blocks * _BLOCK))
+        self.dense[self.place[columns[dense]], rows[dense]] = weights[dense]
+        self.most = self.dense.reshape(len(frequent), self.blocks, _BLOCK).max(axis=2)
+        order = np.flatnonzero(~dense)[np.argsort(columns[~dense], kind="stable")]
         self.rows, self.weights = rows[order], weights[order]
-        blocks = (len(vectors) + _BLOCK - 1) // _BLOCK
-        # Postings of a term in a block lie between two neighbouring entries of its row.
-        cells = columns[order] * (blocks + 1) + self.rows // _BLOCK
-        self.starts = np.searchsorted(cells, np.arange(terms * (blocks + 1))).reshape(terms, blocks + 1)
-        self.most = np.zeros((terms, blocks))
-        np.maximum.at(self.most, (columns, rows // _BLOCK), weights)
+        self.starts = np.searchsorted(columns[order], np.arange(terms + 1))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Positions and cosines of the nearest vectors; equal cosines go by position."""
-        bounds = weights @ self.most[terms]
-        found, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if len(found) == count and bounds[block] < cosines[-1] - 1e-12:
-                break
-            sums = np.zeros(_BLOCK)
-            for term, weight in zip(terms, weights):
-                part = slice(self.starts[term, block], self.starts[term, block + 1])
-                sums[self.rows[part] - block * _BLOCK] += weight * self.weights[part]
-            some = np.flatnonzero(sums)
-            found, cosines = np.append(found, some + block * _BLOCK), np.append(cosines, sums[some])
-            best = np.lexsort((found, -np.round(cosines, 12)))[:count]
-            found, cosines = found[best], cosines[best]
-        return found, cosines
+        return next(self.nearest_each(np.array([0, len(terms)]), terms, weights, count))
+
+    def nearest_each(self, starts: np.ndarray, terms: np.ndarray, weights: np.ndarray,
+                     count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The nearest vectors of each query; a query's terms lie between two neighbouring starts."""
+        for first in range(0, len(starts) - 1, _QUERIES):
+            own = starts[first:first + _QUERIES + 1]
+            part = slice(own[0], own[-1])
+            for sums in self._cosines(np.repeat(np.arange(len(own) - 1), np.diff(own)), terms[part], weights[part],
+                                      len(own) - 1, count):
+                least = np.partition(sums, -count)[-count]
+                found = np.flatnonzero((sums > 0) & (sums >= least - 1e-11))
+                found = found[np.lexsort((found, -np.round(sums[found], 12)))[:count]]
+                yield found, sums[found]
+
+    def _cosines(self, query: np.ndarray, terms: np.ndarray, weights: np.ndarray, queries: int, count: int) -> np.ndarray:
+        """Cosines of each query with all vectors; those that cannot be among the nearest may be too small."""
+        dense, width = self.place[terms] >= 0, self.blocks * _BLOCK
+        rows, lengths = gather(self.rows, self.starts, terms[~dense])
+        added = gather(self.weights, self.starts, terms[~dense])[0] * np.repeat(weights[~dense], lengths)
+        sums = np.bincount(np.repeat(query[~dense], lengths) * width + rows, added, queries * width)
+        sums = sums.astype(float).reshape(queries, width)
+        frequent = np.zeros((queries, len(self.dense)))
+        frequent[query[dense], self.place[terms[dense]]] = weights[dense]
+        bounds = frequent @ self.most + sums.reshape(queries, self.blocks, _BLOCK).max(axis=2)
+        least = np.partition(sums, -count, axis=1)[:, -count]
+        for block in np.argsort(-bounds.sum(axis=0), kind="stable"):
+            some, part = np.flatnonzero(bounds[:, block] >= least - 1e-11), slice(block * _BLOCK, (block + 1) * _BLOCK)
+            sums[some, part] += frequent[some] @ self.dense[:, part]
+            least[some] = np.maximum(least[some], np.partition(sums[some, part], -count, axis=1)[:, -count])
+        return sums
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Numbered terms, their inverse document frequencies, and the indexed examples."""
+    """Numbered terms, their weights, and the indexed examples."""
 
     number: dict[str, int]
-    idf: np.ndarray
+    scale: np.ndarray
     index: BlockMaxIndex
     examples: np.ndarray  # the least id among the examples of each vector
     toxic: np.ndarray
     count: np.ndarray
     curve: tuple[float, float] = (1.0, 0.0)
 
-    def votes(self, terms: np.ndarray, weights: np.ndarray, own: tuple[int, int] | None = None) -> tuple[float, np.ndarray]:
-        """The neighbours' share of toxic votes, and the nearest; ``own`` (position, label) is left out."""
-        found, cosines = self.index.nearest(terms, weights, _NEIGHBOURS)
+    def votes(self, found: np.ndarray, cosines: np.ndarray, own: tuple[int, int] | None = None) -> float:
+        """The neighbours' share of toxic votes; ``own`` (position, label) is left out."""
         toxic, count = self.toxic[found].astype(float), self.count[found].astype(float)
         if own:
             toxic -= (found == own[0]) * own[1]
             count -= found == own[0]
         weight = np.where(count > 0, cosines ** 2 / (1.01 - cosines), 0)
-        share = float(weight @ (toxic / np.maximum(count, 1)) / max(weight.sum(), 1e-12))
-        return share, found[:3]
+        return float(weight @ (toxic / np.maximum(count, 1)) / max(weight.sum(), 1e-12))
 
     def chance(self, share: float) -> float:
         return float(1 / (1 + np.exp(-(self.curve[0] * share + self.curve[1]))))
 
 
-def _unit(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A TF-IDF unit vector with the term of ordinary text, the last one, added."""
-    terms = np.append(terms, len(idf) - 1)
-    weights = np.append(1 + np.log(counts), 1.0) * idf[terms]
-    return terms, weights / np.linalg.norm(weights)
+def _units(size: int, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray,
+           scale: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unit vectors of so many rows, with the term of ordinary text, the last one, added: starts, terms and weights."""
+    rows = np.concatenate([rows, np.arange(size)])
+    order = np.argsort(rows, kind="stable")
+    rows, terms = rows[order], np.concatenate([terms, np.full(size, len(scale) - 1)])[order]
+    weights = np.concatenate([1 + np.log(counts), np.ones(size)])[order] * scale[terms]
+    return (np.searchsorted(rows, np.arange(size + 1)), terms,
+            weights / np.sqrt(np.bincount(rows, weights ** 2, size))[rows])
 
 
-def _cover(found: dict[str, np.ndarray], least: int) -> list[str]:
-    """Terms that between them mark the toxic examples, each adding at least so many.
-
-    Taking the best term first keeps out words that are frequent only because
-    one toxic text was copied: its examples are marked by then.
-    """
-    chosen, left = [], dict(found)
-    marked = np.zeros(max((int(rows.max()) for rows in found.values()), default=0) + 1, bool)
-    while left:
-        gain = {term: int((~marked[rows]).sum()) for term, rows in left.items()}
-        left = {term: rows for term, rows in left.items() if gain[term] >= least}
-        if not left:
-            break
-        best = min(left, key=lambda term: (-gain[term], term))
-        chosen.append(best)
-        marked[left.pop(best)] = True
-    return chosen
+def _contrast(toxic: np.ndarray, clean: np.ndarray, toxic_size: int, clean_size: int) -> np.ndarray:
+    """How many standard errors apart the shares of toxic and of clean examples with a term are."""
+    share = (toxic + clean + 1) / (toxic_size + clean_size + 2)
+    return np.abs(toxic / toxic_size - clean / clean_size) / np.sqrt(share * (1 - share) * (1 / toxic_size + 1 / clean_size))
 
 
 def _fit_curve(shares: np.ndarray, labels: np.ndarray, rows: np.ndarray) -> tuple[float, float]:
@@ -152,8 +169,8 @@ def _fit_curve(shares: np.ndarray, labels: np.ndarray, rows: np.ndarray) -> tupl
     return float(solution[0]), float(solution[1])
 
 
-def train(docs: DataFrame, labels: DataFrame, id_column: str, text: str, label: str, sample_rows: int = 3000,
-          least_examples: int = 3, lift: float = 8.0, most_terms: int = 3000) -> ToxicityModel | None:
+def train(docs: DataFrame, labels: DataFrame, id_column: str, text: str, label: str,
+          sample_rows: int = 3000) -> ToxicityModel | None:
     """A model from the labelled rows of ``labels`` (id, label 0 or 1); None when either label is missing."""
     given = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
     sizes = {row[0]: row[1] for row in given.groupBy("label").count().collect()}
@@ -166,59 +183,53 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str, text: str, label:
     if len(np.unique(toxic)) < 2:
         return None
 
-    # Terms that are far more frequent among toxic examples than among clean ones.
     words = sample["words"].combine_chunks()
-    names: dict[str, int] = {}
+    number: dict[str, int] = {}
     for word in words.flatten().unique().to_pylist():
         for term in _terms(word) if word else ():
-            names.setdefault(term, len(names))
-    rows, terms, _ = term_counts(words, names)
-    marked, clean = (np.bincount(terms[toxic[rows] == k], minlength=len(names)) for k in (1, 0))
-    rate = (marked + 0.5) / toxic.sum() / ((clean + 0.5) / (1 - toxic).sum())
-    keep = np.flatnonzero((marked >= least_examples) & (rate >= lift))
-    keep = keep[np.argsort(-marked[keep], kind="stable")][:most_terms]
-    by_number = dict(zip(names.values(), names))
-    own = np.flatnonzero((toxic[rows] == 1) & np.isin(terms, keep))
-    own = own[np.argsort(terms[own], kind="stable")]
-    kept, starts = np.unique(terms[own], return_index=True)
-    found = {by_number[k]: part for k, part in zip(kept.tolist(), np.split(rows[own], starts[1:]))}
-    number = {term: k for k, term in enumerate(_cover(found, least_examples))}
+            number.setdefault(term, len(number))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, documents = np.zeros(len(number) + 1, np.int64), 0
+        held = np.zeros(len(number) + 1, np.int64)
         for batch in batches:
-            _, terms, _ = term_counts(batch.column(0), number)
-            held += np.bincount(terms, minlength=len(held))
-            documents += batch.num_rows
-        held[-1] = documents
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(held))), pa.array(held)], ["term", "documents"])
+            for size, _, terms, _ in term_counts(batch.column(0), number):
+                held += np.bincount(terms, minlength=len(held))
+                held[-1] += size
+        some = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(held[some])], ["term", "documents"])
 
     frequency = np.zeros(len(number) + 1)
-    for term, documents in (docs.select(words_of(F.col(text)).alias("words")).mapInArrow(count, "term bigint, documents bigint")
-                            .groupBy("term").agg(F.sum("documents")).collect()):
-        frequency[term] = documents
-    idf = np.log((1 + frequency[-1]) / (1 + frequency)) + 1
-
-    rows, terms, counts = term_counts(words, number)
-    ends = np.searchsorted(rows, np.arange(len(toxic) + 1))
-    vectors = [_unit(terms[a:b], counts[a:b], idf) for a, b in zip(ends, ends[1:])]
+    counted = (docs.select(words_of(F.col(text)).alias("words")).mapInArrow(count, "term bigint, documents bigint")
+               .groupBy("term").agg(F.sum("documents").alias("documents"))).toArrow()  # as many rows as the examples have terms
+    frequency[counted["term"].to_numpy()] = counted["documents"].to_numpy()
+    scale = np.log((1 + frequency[-1]) / (1 + frequency)) + 1
+
+    slices = list(term_counts(words, number))
+    firsts = np.cumsum([0, *(size for size, *_ in slices)])
+    rows = np.concatenate([first + own for first, (_, own, _, _) in zip(firsts, slices)])
+    terms, counts = (np.concatenate([own[k] for own in slices]) for k in (2, 3))
+    marked, clean = (np.bincount(terms[toxic[rows] == k], minlength=len(number)) for k in (1, 0))
+    scale[:-1] *= _contrast(marked, clean, int(toxic.sum()), int((1 - toxic).sum()))
+    starts, terms, weights = _units(len(toxic), rows, terms, counts, scale)
+    vectors = [(terms[a:b], weights[a:b]) for a, b in zip(starts, starts[1:])]
     groups: dict[bytes, list[int]] = {}
-    for k, (at, weights) in enumerate(vectors):
-        groups.setdefault(at.tobytes() + weights.tobytes(), []).append(k)
+    for k, (at, own) in enumerate(vectors):
+        groups.setdefault(at.tobytes() + own.tobytes(), []).append(k)
     # Similar vectors lie in the same blocks when sorted by their heaviest term.
     members = sorted(groups.values(), key=lambda own: (int(vectors[own[0]][0][vectors[own[0]][1].argmax()]), own[0]))
     ids = np.array(sample["id"].to_pylist())
-    model = ToxicityModel(number, idf, BlockMaxIndex([vectors[own[0]] for own in members], len(idf)),
+    model = ToxicityModel(number, scale, BlockMaxIndex([vectors[own[0]] for own in members], len(scale)),
                           np.array([ids[own].min() for own in members]), np.array([toxic[own].sum() for own in members]),
                           np.array([len(own) for own in members]))
     shares, share_labels = np.empty(len(toxic)), toxic
+    nearest = list(model.index.nearest_each(starts, terms, weights, _NEIGHBOURS))
     for place, own in enumerate(members):
         for value in (0, 1):
             same = [k for k in own if toxic[k] == value]
             if same:
-                shares[same] = model.votes(*vectors[own[0]], (place, value))[0]
+                shares[same] = model.votes(*nearest[own[0]], (place, value))
     weights = np.where(toxic == 1, sizes[1] / toxic.sum(), sizes[0] / (1 - toxic).sum())
-    return ToxicityModel(number, idf, model.index, model.examples, model.toxic, model.count,
+    return ToxicityModel(number, scale, model.index, model.examples, model.toxic, model.count,
                          _fit_curve(shares, share_labels, weights * len(toxic) / (sizes[0] + sizes[1])))
 
 
@@ -231,15 +242,10 @@ def score(docs: DataFrame, text: str, model: ToxicityModel | None) -> DataFrame:
         if model is None:
             return pa.array([{"score": 0.0, "evidence": []}] * len(words), kind)
 
-        def told(terms: np.ndarray, counts: np.ndarray) -> dict:
-            share, nearest = model.votes(*_unit(terms, counts, model.idf))
-            return {"score": model.chance(share), "evidence": model.examples[nearest].tolist()}
-
-        rows, terms, counts = term_counts(words, model.number)
-        found = [told(terms[:0], counts[:0])] * len(words)
-        marked, starts = np.unique(rows, return_index=True)
-        for row, a, b in zip(marked, starts, np.append(starts[1:], len(rows))):
-            found[row] = told(terms[a:b], counts[a:b])
+        found = []
+        for size, rows, terms, counts in term_counts(words, model.number):
+            for near, cosines in model.index.nearest_each(*_units(size, rows, terms, counts, model.scale), _NEIGHBOURS):
+                found.append({"score": model.chance(model.votes(near, cosines)), "evidence": model.examples[near[:3]].tolist()})
         return pa.array(found, kind)
 
     told = docs.withColumn("_told", judge(words_of(F.col(text))))

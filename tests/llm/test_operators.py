@@ -141,6 +141,15 @@ def test_models_on_made_up_texts(spark):
     assert min(scored[k] for k in range(0, 200, 4)) > 0.7 > max(scored[k] for k in range(202) if k % 4 or k >= 200)
 
 
+def test_every_insult_counts(spark):
+    # Invented texts: in the examples "lout" and "oaf" always come with "dolt", in the last two texts alone.
+    rows = [(k, f"some words {k % 7} " + ("dolt lout oaf" if k % 4 == 0 else "fine day"), int(k % 4 == 0)) for k in range(100)]
+    docs = spark.createDataFrame([*rows, (100, "some words lout", None), (101, "an oaf", None)], "id long, text string, toxic int")
+    model = toxicity.train(docs, docs, "id", "text", "toxic")
+    scored = {r.id: r.score for r in toxicity.score(docs, "text", model).collect()}
+    assert min(scored[100], scored[101]) > 0.7 > max(scored[k] for k in range(100) if k % 4)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "id long, text string, lang string")
     assert exact_dedup.exact_duplicates(none, "id", "text").count() == 0
