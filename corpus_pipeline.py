@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents' token counts and digests of their ids and decoded bytes."""
-    return queries.token_digests(docs.select("doc_id", "text"))
+    """The documents' token ids, with their number and digests of the ids and the decoded bytes."""
+    return queries.token_ids(docs.select("doc_id", "text"))
 
 
 STAGES = [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -10,6 +11,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pizarra.llm import (byte_bpe, exact_dedup, language, links, mixing, simhash, token_files, toxicity, url_rules,
                          vector_dedup, warc)
 
@@ -33,6 +35,14 @@ def test_byte_tokens_equal_the_library_and_decode(docs):
         assert bytes(row.back) == text.encode() and row.score == "a"
 
 
+def test_corpus_holds_token_ids(spark, docs):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT_PATTERN.replace("(?U)", ""), mergeable_ranks=ranks, special_tokens={})
+    for row in corpus_pipeline.encode_texts(spark, docs, "").collect():
+        assert row.token_ids == library.encode_ordinary(TEXTS[row.doc_id] or "")
+        assert row.decoded_sha256 == hashlib.sha256((TEXTS[row.doc_id] or "").encode()).hexdigest()
+
+
 def test_token_files_round_trip(docs, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
