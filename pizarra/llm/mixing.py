@@ -2,7 +2,8 @@
 
 Each source gets a target in words. Its documents are dealt at random to
 blocks, and whole passes over the source plus some further blocks reach the
-target; documents of one last block fill the rest. A splitting tree then halves
+target; single documents of the next blocks fill the rest, where a document
+longer than what is left is passed over. A splitting tree then halves
 the shards again and again and draws, by the multivariate hypergeometric
 distribution, how many blocks of each source go to either half. So every shard
 knows its exact quota. Blocks in permuted order fill the quotas, each in one
@@ -61,13 +62,13 @@ def shard_quotas(blocks: np.ndarray, shards: int, seed: int) -> np.ndarray:
 
 
 def _fill(rows: pd.DataFrame) -> pd.DataFrame:
-    """Documents in random order, each taken if it still fits in the gap."""
+    """Documents by block and in random order within it, each taken if it still fits in the gap."""
     gap, taken = float(rows["gap"].iloc[0]), []
-    for id_, size in rows.sort_values(["place", "id"])[["id", "size"]].itertuples(index=False):
-        if size <= gap:
-            gap -= size
-            taken.append(id_)
-    return pd.DataFrame({"drawn_id": np.array(taken, np.int64)})
+    rows = rows.sort_values(["block", "place", "id"])
+    for size in rows["size"]:
+        taken.append(size <= gap)
+        gap -= size if taken[-1] else 0
+    return rows.loc[taken, ["number", "block", "id", "size"]].rename(columns={"id": "drawn_id"})
 
 
 class Mix:
@@ -98,8 +99,17 @@ class Mix:
                   .withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0)))
                   .withColumn("gap", F.when((F.col("before") < F.col("rest"))
                                             & (F.col("before") + F.col("size") > F.col("rest")), F.col("rest") - F.col("before")))
-                  .withColumn("draws", F.col("passes") + (F.col("before") < F.col("rest")).cast("int")))
-        blocks = cut_lineage(blocks.select("number", "block", "blocks", "draws", "gap"))
+                  .withColumn("again", F.col("before") < F.col("rest")))
+        blocks = cut_lineage(blocks.select("number", "block", "blocks", "passes", "again", "gap"))
+        self.edge = self._fill_gaps(blocks)
+        filled = self.edge.select("number", "block", F.lit(True).alias("filled")).distinct()
+        blocks = (blocks.join(filled, ["number", "block"], "left")
+                  .withColumn("partial", F.col("gap").isNotNull() | F.col("filled").isNotNull())
+                  .withColumn("again", (F.col("again") | F.col("partial")).cast("int"))
+                  .withColumn("draws", F.col("passes") + F.col("again"))
+                  # The last pass holds only some blocks, which are numbered anew.
+                  .withColumn("turn", F.coalesce(F.sum("again").over(before), F.lit(0)).cast("int")))
+        blocks = cut_lineage(blocks.select("number", "block", "blocks", "passes", "draws", "turn", "partial"))
         drawn = {row[0]: row[1] for row in blocks.groupBy("number").agg(F.sum("draws")).collect()}
         totals = np.array([drawn.get(k, 0) for k in range(len(names))], np.int64)
         shards = max(1, math.ceil(sum(goals.values()) / shard_words))
@@ -108,18 +118,43 @@ class Mix:
                  for total in totals.tolist()]
 
         @F.arrow_udf("array<int>")
-        def places(number: pa.Array, block: pa.Array, blocks: pa.Array, draws: pa.Array) -> pa.Array:
-            columns = (x.to_pylist() for x in (number, block, blocks, draws))
-            return pa.array([[int(np.searchsorted(ends[:, k], (b + p * n) * steps[k] % int(totals[k]), side="right"))
-                              for p in range(d)] for k, b, n, d in zip(*columns)], pa.list_(pa.int32()))
-
-        self.blocks = cut_lineage(blocks.select("number", "block", "gap",
-                                                places("number", "block", "blocks", "draws").alias("block_shards")))
-        split = F.broadcast(self.blocks.where(F.col("gap").isNotNull()).select("number", "block", "gap"))  # one per source
-        edge = (self._placed(self.sizes).join(split, ["number", "block"]).where(F.col("size") > 0)
-                .groupBy("number", F.col(id_column).alias("id"), "gap").agg(F.sum("size").alias("size"))
-                .withColumn("place", F.xxhash64(F.lit(seed + 1), "id")))
-        self.edge = cut_lineage(edge.where(F.col("id").isNotNull()).groupBy("number").applyInPandas(_fill, "drawn_id bigint"))
+        def places(number: pa.Array, block: pa.Array, blocks: pa.Array, passes: pa.Array, draws: pa.Array,
+                   turn: pa.Array) -> pa.Array:
+            columns = (x.to_pylist() for x in (number, block, blocks, passes, draws, turn))
+            return pa.array([[int(np.searchsorted(ends[:, k], ((b if p < whole else t) + p * n) * steps[k] % int(totals[k]),
+                                                  side="right"))
+                              for p in range(d)] for k, b, n, whole, d, t in zip(*columns)], pa.list_(pa.int32()))
+
+        self.blocks = cut_lineage(blocks.select(
+            "number", "block", "partial", places("number", "block", "blocks", "passes", "draws", "turn").alias("block_shards")))
+
+    def _fill_gaps(self, blocks: DataFrame) -> DataFrame:
+        """The single documents that fill what whole blocks leave of each source's target.
+
+        Each round looks at as many further blocks as hold enough documents that
+        fit, until every gap is closed or no document fits. All rounds together
+        take no more words than the first block left open.
+        """
+        spark, kind = blocks.sparkSession, "number int, block int, drawn_id bigint, size bigint"
+        found = spark.createDataFrame([], kind)
+        before = Window.partitionBy("number").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+        gaps = {row.number: (row.block, row.gap) for row in blocks.where(F.col("gap").isNotNull()).collect()}  # one per source
+        while gaps:
+            open_ = spark.createDataFrame([(k, *gap) for k, gap in gaps.items()], "number int, first int, gap double")
+            fit = (self._placed(self.sizes).where((F.col("size") > 0) & F.col(self.id).isNotNull())
+                   .join(F.broadcast(open_), "number").where(F.col("block") >= F.col("first"))
+                   .groupBy("number", "block", F.col(self.id).alias("id"), "gap").agg(F.sum("size").alias("size"))
+                   .where(F.col("size") <= F.col("gap")))
+            near = cut_lineage(fit.groupBy("number", "block", "gap").agg(F.sum("size").alias("held"))
+                               .withColumn("before", F.coalesce(F.sum("held").over(before), F.lit(0)))
+                               .where(F.col("before") < F.col("gap")).select("number", "block"))
+            drawn = cut_lineage(fit.join(near, ["number", "block"]).withColumn("place", F.xxhash64(F.lit(self.seed + 1), "id"))
+                                .groupBy("number").applyInPandas(_fill, kind))
+            found = found.union(drawn)
+            taken = {row[0]: row[1] for row in drawn.groupBy("number").agg(F.sum("size")).collect()}
+            last = {row[0]: row[1] for row in near.groupBy("number").agg(F.max("block")).collect()}
+            gaps = {k: (block + 1, gaps[k][1] - taken[k]) for k, block in last.items() if gaps[k][1] - taken[k] >= 1}
+        return found
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         """Rows with their source's plan and their random block."""
@@ -128,13 +163,13 @@ class Mix:
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add ``source_size``, ``target`` and ``shards``, the shard of each time a row is drawn."""
-        last = F.col("gap").isNotNull() & F.col("drawn_id").isNull()
+        last = F.col("partial") & F.col("drawn_id").isNull()
         shards = F.when(last, F.slice("block_shards", 1, F.size("block_shards") - 1)).otherwise(F.col("block_shards"))
-        clear = rows.drop("number", "block", "blocks", "passes", "gap", "block_shards", "drawn_id", "mix_source",
+        clear = rows.drop("number", "block", "blocks", "passes", "partial", "block_shards", "drawn_id", "mix_source",
                           "source_size", "target", "shards")
-        # The last blocks' documents are at most one block of words for each source.
+        # The single documents are at most one block of words for each source.
         return (self._placed(clear).join(self.blocks, ["number", "block"])
-                .join(F.broadcast(self.edge.distinct()), F.col(self.id) == F.col("drawn_id"), "left")
+                .join(F.broadcast(self.edge.select("drawn_id").distinct()), F.col(self.id) == F.col("drawn_id"), "left")
                 .withColumn("shards", shards)
                 .select(*clear.columns, "source_size", "target", "shards"))
 

@@ -108,6 +108,13 @@ def test_mix_reaches_targets_and_repeats(spark):
     assert mix.draw(docs).count() >= 600 and mix.draw(docs).columns == docs.columns
 
 
+def test_mix_passes_over_a_document_longer_than_a_block(spark):
+    docs = spark.createDataFrame([(k, "a", "w " * (1500 if k == 0 else 10)) for k in range(151)], "id long, source string, text string")
+    mix = mixing.Mix(docs, "id", "source", "text", lambda names: [1], share=1400 / 3000, seed=2, block_words=250)
+    rows = mix.place(mix.sizes).collect()
+    assert sum(row.size * len(row.shards) for row in rows) == 1400 and max(len(row.shards) for row in rows) == 1
+
+
 def test_shard_quotas_add_up():
     blocks = np.array([100, 7, 0, 31])
     assert (mixing.shard_quotas(blocks, 9, 1).sum(axis=0) == blocks).all()
