@@ -1,10 +1,11 @@
 """Byte-level BPE encoding and decoding with Spark higher-order functions.
 
-A text is split into words by the tokenizer's pattern. The distinct words of
-each batch of documents are encoded once: a fold over the word's bytes merges
-the adjacent pair of lowest rank until no pair has a rank, looking ranks up in
-a literal map. Documents then take their ids from the words' ids. Nothing is
-shuffled, and a batch is the largest unit held in memory.
+A text is split into words by the tokenizer's pattern. A task encodes each of
+its distinct words about once: a fold over the word's bytes merges the adjacent
+pair of lowest rank until no pair has a rank, looking ranks up in a literal map.
+Documents then take their ids from the words' ids. Nothing is shuffled, and the
+largest unit held in memory is a block of about a quarter of a million words, or
+one longer document.
 
 Bytes are held as ISO-8859-1 text, one character per byte, because Spark's
 maps and array functions compare text faster than binary values.
@@ -21,19 +22,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pizarra.llm.ragged import gather, number_words, row_slices
+from pizarra.llm.ragged import SeenWords, gather, number_words, row_slices
 
 #: The split pattern published with the rank files; (?U) gives \\s and \\S their Unicode meaning in Java.
 SPLIT_PATTERN = (r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-#: Words of more bytes than this are merged by the tokenizer library, as a fold takes quadratic time.
-_LONGEST_FOLDED = 400
 _PLACES = 512
+_EDGE = "\u0100"  # stands before and after a word; no byte, so no token holds it
+_REST = 1 << 30
 _BUCKETS = 1 << 15
 _BYTES = "ISO-8859-1"
 
@@ -68,11 +68,13 @@ def _rank(table: Column, piece: Column) -> Column:
 
 
 def encode_words(words: Column, ranks: dict[bytes, int]) -> Column:
-    """Token ids of each word of an array of byte texts, as an array of arrays; null for very long words.
+    """Token ids of each word of an array of byte texts, as an array of arrays.
 
-    The fold's state is the array of positions where the word's pieces start,
-    closed by the position after its end. Merging two pieces removes the
-    second one's start.
+    For most words, the fold's state is the array of positions where the word's
+    pieces start, closed by the position after its end. Merging two pieces
+    removes the second one's start, and all pairs are looked up again. A long
+    word keeps its pieces and the ranks of their pairs, so that a merge looks up
+    two pairs only, whatever the word's length.
     """
 
     def encode(word: Column, table: Column) -> Column:
@@ -90,11 +92,36 @@ def encode_words(words: Column, ranks: dict[bytes, int]) -> Column:
         folded = F.aggregate(F.sequence(F.lit(2), F.length(word)), F.sequence(F.lit(1), F.length(word) + 1), step,
                              lambda starts: F.transform(joined(starts, 1), lambda piece: _rank(table, piece)))
         whole = _rank(table, word)
-        return F.when(whole.isNotNull(), F.array(whole)).when(F.length(word) <= _LONGEST_FOLDED, folded)
+        return (F.when(whole.isNotNull(), F.array(whole)).when(F.length(word) < _PLACES - 1, folded)
+                .otherwise(_fold_long(word, table)))
 
     return _let(_rank_map(ranks), lambda table: F.transform(words, lambda word: encode(word, table)))
 
 
+def _fold_long(word: Column, table: Column) -> Column:
+    """Token ids of a word, from a fold over its pieces and the ranks of neighbouring ones."""
+
+    def step(state: Column, _: Column) -> Column:
+        pieces, ranks = state["pieces"], state["ranks"]
+
+        def merge(at: Column) -> Column:
+            return _let(F.concat(F.get(pieces, at - 1), F.get(pieces, at)), lambda joined: F.struct(
+                F.concat(F.slice(pieces, 1, at - 1), F.array(joined), F.slice(pieces, at + 2, _REST)).alias("pieces"),
+                F.concat(F.slice(ranks, 1, at - 2),
+                         F.array(_rank(table, F.concat(F.get(pieces, at - 2), joined)),
+                                 _rank(table, F.concat(joined, F.get(pieces, at + 1)))),
+                         F.slice(ranks, at + 2, _REST)).alias("ranks")))
+
+        return _let(F.array_position(ranks, F.array_min(ranks)).cast("int"),
+                    lambda at: F.when(at.isNull(), state).otherwise(merge(at)))
+
+    pieces = F.concat(F.array(F.lit(_EDGE)), F.split(word, ""), F.array(F.lit(_EDGE)))
+    start = _let(pieces, lambda own: F.struct(own.alias("pieces"), F.transform(
+        F.slice(own, 2, _REST), lambda piece, i: _rank(table, F.concat(F.get(own, i), piece))).alias("ranks")))
+    return F.aggregate(F.sequence(F.lit(2), F.length(word)), start, step, lambda state: F.transform(
+        F.slice(state["pieces"], 2, F.size(state["pieces"]) - 2), lambda piece: _rank(table, piece)))
+
+
 def encode_documents(docs: DataFrame, text: str, ranks: dict[bytes, int], name: str = "token_ids",
                      packed: str = "packed_ids") -> DataFrame:
     """Replace the text column by its token ids: an integer array, and the same as little-endian 32-bit numbers.
@@ -105,61 +132,58 @@ def encode_documents(docs: DataFrame, text: str, ranks: dict[bytes, int], name:
     row = T.StructType([*kept, T.StructField(name, T.ArrayType(T.IntegerType()))])
     words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
     blocks = docs.select(*(F.col(f"`{field.name}`") for field in kept), words.alias(name)).mapInArrow(
-        _number_blocks, T.StructType([T.StructField("rows", T.ArrayType(row)),
+        _number_blocks, T.StructType([T.StructField("rows", T.ArrayType(row)), T.StructField("first", T.LongType()),
                                       T.StructField("words", T.ArrayType(T.StringType()))]))
     as_bytes = F.transform("words", lambda word: F.decode(F.encode(word, "UTF-8"), _BYTES))
-    encoded = blocks.select("rows", encode_words(as_bytes, ranks).alias("ids"),
-                            F.filter("words", lambda word: F.octet_length(word) > _LONGEST_FOLDED).alias("long"))
+    encoded = blocks.select("rows", "first", encode_words(as_bytes, ranks).alias("ids"))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = SeenWords()
         for batch in batches:
             for at in range(batch.num_rows):
-                yield from _block_rows(*(batch.column(k).slice(at, 1).flatten() for k in range(3)), ranks, packed)
+                ids = batch.column(2).slice(at, 1).flatten()
+                seen.add(batch.column(1)[at].as_py(), ids.flatten().to_numpy().astype(np.uint32),
+                         np.diff(ids.offsets.to_numpy()))
+                yield _block_rows(batch.column(0).slice(at, 1).flatten(), seen, packed)
 
     return encoded.mapInArrow(look_up, T.StructType([*row.fields, T.StructField(packed, T.BinaryType())]))
 
 
 def _number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per batch: its documents with words as indices, and its distinct words."""
+    """Blocks of documents with their words as numbers, and the words not seen in the task before."""
+    seen = SeenWords()
     for batch in batches:
-        words, index, offsets = number_words(batch.column(batch.num_columns - 1))
-        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(index, pa.int32()))
-        rows = pa.StructArray.from_arrays([*batch.columns[:-1], lists], batch.schema.names)
-        yield pa.RecordBatch.from_arrays([_as_one(rows), _as_one(words)], ["rows", "words"])
+        texts = batch.column(batch.num_columns - 1)
+        for start, end in row_slices(texts.offsets.to_numpy()):
+            distinct, index, offsets = number_words(texts.slice(start, end - start))
+            places, first = seen.number(distinct.to_pylist())
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(places[index], pa.int32()))
+            rows = pa.StructArray.from_arrays([*batch.slice(start, end - start).columns[:-1], lists], batch.schema.names)
+            new = distinct.filter(pa.array(places >= first))
+            yield pa.RecordBatch.from_arrays([_as_one(rows), pa.array([first]), _as_one(new)], ["rows", "first", "words"])
 
 
 def _as_one(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def _block_rows(rows: pa.StructArray, ids: pa.ListArray, long: pa.Array,
-                ranks: dict[bytes, int], packed: str) -> Iterator[pa.RecordBatch]:
+def _block_rows(rows: pa.StructArray, seen: SeenWords, packed: str) -> pa.RecordBatch:
     """The block's documents with the ids of their words joined."""
-    if len(long):
-        whole = tiktoken.Encoding("word", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
-        found = iter([whole.encode_ordinary(word) for word in long.to_pylist()])
-        ids = pa.array([next(found) if word is None else word for word in ids.to_pylist()], pa.list_(pa.int32()))
-    values, starts = ids.flatten().to_numpy(), ids.offsets.to_numpy().astype(np.int64)
-    starts = starts - starts[0]
     *kept, lists = rows.flatten()
     index, offsets = lists.flatten().to_numpy(), lists.offsets.to_numpy()
-    offsets = offsets - offsets[0]
-    names = [*(field.name for field in rows.type), packed]
-    for first, last in row_slices(offsets):
-        part = offsets[first:last + 1]
-        tokens, lengths = gather(values, starts, index[part[0]:part[-1]])
-        ends = np.concatenate([[0], np.cumsum(lengths)])[part - part[0]]
-        yield pa.RecordBatch.from_arrays(
-            [*(column.slice(first, last - first) for column in kept),
-             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens, pa.int32())),
-             pa.BinaryArray.from_buffers(pa.binary(), last - first, [
-                 None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(tokens.astype("<u4"))])], names)
+    tokens, lengths = gather(seen.values, seen.offsets, index)
+    ends = np.concatenate([[0], np.cumsum(lengths)])[offsets - offsets[0]]
+    return pa.RecordBatch.from_arrays(
+        [*kept, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens.astype(np.int32))),
+         pa.BinaryArray.from_buffers(pa.binary(), len(rows), [
+             None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(tokens.astype("<u4"))])],
+        [*(field.name for field in rows.type), packed])
 
 
 def decode_ids(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that an array of token ids stands for: the tokens' bytes, concatenated."""
     pieces = [""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
-        pieces[rank] = token.hex()
+        pieces[rank] = token.decode(_BYTES)
     table = F.from_json(F.lit(json.dumps(pieces)), "array<string>")
-    return F.unhex(F.array_join(F.transform(ids, lambda token: F.get(table, token)), ""))
+    return F.encode(F.array_join(F.transform(ids, lambda token: F.get(table, token)), ""), _BYTES)

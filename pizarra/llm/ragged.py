@@ -29,3 +29,34 @@ def row_slices(offsets: np.ndarray, most: int = 1 << 18) -> list[tuple[int, int]
         slices.append((start, end))
         start = end
     return slices
+
+
+class SeenWords:
+    """Numbers a task's distinct words in the order they come, and holds a list of values for each.
+
+    When the words take too much memory, all are forgotten and numbering starts anew.
+    """
+
+    def __init__(self, most_bytes: int = 1 << 26):
+        self.most, self.held, self.numbers = most_bytes, 0, {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.values, self.offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def number(self, words: list[str]) -> tuple[np.ndarray, int]:
+        """The numbers of distinct words, and the first number given out just now."""
+        if self.held > self.most:
+            self.held = 0
+            self.numbers.clear()
+        numbers, first = self.numbers, len(self.numbers)
+        places = np.fromiter((numbers.setdefault(word, len(numbers)) for word in words), np.int64, len(words))
+        self.held += sum(len(words[k]) + 100 for k in np.flatnonzero(places >= first))  # a word's text and its entry
+        return places, first
+
+    def add(self, first: int, values: np.ndarray, lengths: np.ndarray) -> None:
+        """Lists of the words numbered from ``first`` on, joined; number 0 comes first after words were forgotten."""
+        if not first:
+            self.forget()
+        self.values = np.concatenate([self.values, values])
+        self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(lengths)])

@@ -20,18 +20,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from pizarra.llm.files import mapped, task_file, writing
-from pizarra.llm.ragged import gather, number_words, row_slices
+from pizarra.llm.ragged import SeenWords, gather, number_words, row_slices
 from pizarra.sources.tables import cut_lineage
 
 _FILES = "part int, path string, documents bigint, tokens bigint"
 _NULL_ID = -(2**63)
+_NONE = np.empty(0, np.uint32)
 
 
 class WordEncoder:
@@ -50,34 +50,44 @@ class WordEncoder:
         suffix = json.loads(tokenizer)["model"]["end_of_word_suffix"]
         vocabulary = self.whole.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.seen = SeenWords()
         self.ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Token ids of words, joined, with their offsets, and the place of each word in these."""
-        distinct = pc.ascii_lower(words).dictionary_encode()
-        names = distinct.dictionary.to_pylist()
+        """Token ids of the words seen so far, joined, with their offsets, and the place of each given word in these."""
+        # Other letters can join a following mark, and tokens like <|endoftext|> stand for themselves in one case only.
+        names = [word.lower() if word.isascii() and word.isalpha() else word for word in words.to_pylist()]
+        distinct = list(dict.fromkeys(names))
+        places, first = self.seen.number(distinct)
+        new = [distinct[k] for k in np.flatnonzero(places >= first)]
         plain = np.fromiter((word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word)
-                             for word in names), bool, len(names))
-        values, lengths = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
-        easy, other = ([names[k] for k in np.flatnonzero(which)] for which in (plain, ~plain))
-        for start in range(0, len(easy), 4096):
-            ids = np.array(self.plain.encode(" ".join(easy[start:start + 4096]), add_special_tokens=False).ids, np.uint32)
-            values.append(ids)
-            lengths.append(np.diff(np.flatnonzero(self.ends[ids]), prepend=-1))
-        for start in range(0, len(other), 4096):
-            found = [one.ids for one in self.whole.encode_batch_fast(other[start:start + 4096], add_special_tokens=False)]
-            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
-            values.append(np.fromiter(itertools.chain.from_iterable(found), np.uint32))
-        place = np.empty(len(names), np.int64)
-        place[np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])] = np.arange(len(names))
-        return np.concatenate(values), np.cumsum(np.concatenate(lengths)), place[distinct.indices.to_numpy()]
+                             for word in new), bool, len(new))
+        order, values, lengths = [np.flatnonzero(plain), np.flatnonzero(~plain)], [_NONE], [np.zeros(1, np.int64)]
+        for own, encode in zip(order, (self._plain, self._whole)):
+            for start in range(0, len(own), 4096):
+                found, sizes = encode([new[k] for k in own[start:start + 4096]])
+                values.append(found)
+                lengths.append(sizes)
+        at = np.empty(len(new), np.int64)
+        at[np.concatenate(order)] = np.arange(len(new))
+        self.seen.add(first, *gather(np.concatenate(values), np.cumsum(np.concatenate(lengths)), at))
+        number = dict(zip(distinct, places.tolist()))
+        return self.seen.values, self.seen.offsets, np.fromiter(map(number.__getitem__, names), np.int64, len(names))
+
+    def _plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.array(self.plain.encode(" ".join(words), add_special_tokens=False).ids, np.uint32)
+        return ids, np.diff(np.flatnonzero(self.ends[ids]), prepend=-1)
+
+    def _whole(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [one.ids for one in self.whole.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(itertools.chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
 
 
 def write_tokens(docs: DataFrame, id_column: str, text: str, tokenizer: str, end_id: int, folder: str) -> DataFrame:
     """Write the token files in ascending order of id and return a row per file with its ``base``.
 
     ``tokenizer`` is the JSON text of a tokenizer that lower-cases texts, drops white space and separates words there
-    and between a letter and a full stop or comma, and marks the ends of words. Each word of a batch of documents is encoded once.
+    and between a letter and a full stop or comma, and marks the ends of words. Each word is encoded about once in a task.
     """
     kind = "<u2" if max(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
 
@@ -86,13 +96,14 @@ def write_tokens(docs: DataFrame, id_column: str, text: str, tokenizer: str, end
         documents = tokens = 0
         with writing(f"{path}.bin") as bin_, writing(f"{path}.idx") as idx, writing(f"{path}.doc") as doc:
             for batch in batches:
-                words, index, offsets = number_words(batch.column(1))
-                values, starts, places = encoder.encode(words)
                 doc.write(batch.column(0).fill_null(_NULL_ID).to_numpy().astype("<i8").tobytes())
-                for first, last in row_slices(offsets):
-                    part = offsets[first:last + 1]
-                    ids, lengths = gather(values, starts, places[index[part[0]:part[-1]]])
-                    ends = np.concatenate([[0], np.cumsum(lengths)])[part - part[0]]
+                texts = batch.column(1)
+                # A batch is worked on in slices of bounded text, so memory does not depend on how long texts are.
+                for first, last in row_slices(texts.offsets.to_numpy()):
+                    words, index, part = number_words(texts.slice(first, last - first))
+                    values, starts, places = encoder.encode(words)
+                    ids, lengths = gather(values, starts, places[index])
+                    ends = np.concatenate([[0], np.cumsum(lengths)])[part]
                     ids = np.insert(ids, ends[1:], end_id).astype(kind)
                     idx.write((tokens + ends[:-1] + np.arange(last - first)).astype("<i8").tobytes())
                     bin_.write(ids.tobytes())

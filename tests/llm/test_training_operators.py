@@ -17,7 +17,8 @@ from pizarra.llm import (byte_bpe, exact_dedup, language, links, mixing, simhash
 
 FOX = "The quick brown fox jumps over the lazy dog near the river bank"
 TEXTS = [FOX, f"{FOX} today", FOX.upper(), "  " + FOX.replace(" ", "\n"), None, "", " \t", "it's 42 naïve cafés, ét\xa0　!",
-         "x" * 3000, "日本語 текст 🙂🙂", FOX]
+         "x" * 3000, "日本語 текст 🙂🙂", FOX, "日本語" * 400 + "Donaudampfschiff" * 50,
+         "<|ENDOFTEXT|> <|endoftext|>. T\u0308est, J\u030cx. \u0308a.b,c ΣΑΣ. İI"]
 
 
 @pytest.fixture(scope="module")
