@@ -13,12 +13,18 @@ def number_words(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]
     return encoded.dictionary, encoded.indices.to_numpy(), offsets - offsets[0]
 
 
-def gather(values: np.ndarray, offsets: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lists at ``index`` joined into one array, and the length of each."""
+def positions(offsets: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the values of the lists at ``index`` lie, one list after the other, and the length of each."""
     lengths = (offsets[index + 1] - offsets[index]).astype(np.int64)
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
-    return values[np.arange(total) + np.repeat(offsets[index] - (ends - lengths), lengths)], lengths
+    return np.arange(total) + np.repeat(offsets[index] - (ends - lengths), lengths), lengths
+
+
+def gather(values: np.ndarray, offsets: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists at ``index`` joined into one array, and the length of each."""
+    at, lengths = positions(offsets, index)
+    return values[at], lengths
 
 
 def row_slices(offsets: np.ndarray, most: int = 1 << 18) -> list[tuple[int, int]]:

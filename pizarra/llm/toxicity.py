@@ -20,6 +20,7 @@ without labelled examples the score is 0 and there is no evidence.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +29,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pizarra.llm.ragged import gather, number_words, row_slices
+from pizarra.llm.ragged import gather, number_words, positions, row_slices
+from pizarra.sources.tables import cut_lineage
 
 _BEGINNINGS = (4, 5)
 _BLOCK = 256
@@ -74,11 +76,11 @@ class BlockMaxIndex:
         self.place = np.full(terms, -1)
         self.place[frequent] = np.arange(len(frequent))
         dense = self.place[columns] >= 0
-        self.dense = np.zeros((len(frequent), self.blocks * _BLOCK))
+        self.dense = np.zeros((len(frequent), self.blocks * _BLOCK), np.float32)
         self.dense[self.place[columns[dense]], rows[dense]] = weights[dense]
         self.most = self.dense.reshape(len(frequent), self.blocks, _BLOCK).max(axis=2)
         order = np.flatnonzero(~dense)[np.argsort(columns[~dense], kind="stable")]
-        self.rows, self.weights = rows[order], weights[order]
+        self.rows, self.weights = rows[order].astype(np.int32), weights[order].astype(np.float32)
         self.starts = np.searchsorted(columns[order], np.arange(terms + 1))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,9 +103,9 @@ class BlockMaxIndex:
     def _cosines(self, query: np.ndarray, terms: np.ndarray, weights: np.ndarray, queries: int, count: int) -> np.ndarray:
         """Cosines of each query with all vectors; those that cannot be among the nearest may be too small."""
         dense, width = self.place[terms] >= 0, self.blocks * _BLOCK
-        rows, lengths = gather(self.rows, self.starts, terms[~dense])
-        added = gather(self.weights, self.starts, terms[~dense])[0] * np.repeat(weights[~dense], lengths)
-        sums = np.bincount(np.repeat(query[~dense], lengths) * width + rows, added, queries * width)
+        at, lengths = positions(self.starts, terms[~dense])
+        added = self.weights[at] * np.repeat(weights[~dense], lengths)
+        sums = np.bincount(np.repeat(query[~dense] * width, lengths) + self.rows[at], added, queries * width)
         sums = sums.astype(float).reshape(queries, width)
         frequent = np.zeros((queries, len(self.dense)))
         frequent[query[dense], self.place[terms[dense]]] = weights[dense]
@@ -177,18 +179,31 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str, text: str, label:
     order = Window.partitionBy("label").orderBy(F.xxhash64("id"), "id")
     chosen = (given.withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_rows)
               .select("id", "label").distinct())
-    sample = (docs.select(F.col(id_column).alias("id"), words_of(F.col(text)).alias("words"))
-              .join(F.broadcast(chosen), "id")).toArrow().sort_by("id")  # bounded by sample_rows
-    toxic = np.array(sample["label"].to_pylist(), np.int64)
+    sample = cut_lineage(docs.select(F.col(id_column).alias("id"), words_of(F.col(text)).alias("words"))
+                         .join(F.broadcast(chosen), "id"))
+    found = sample.select(F.explode("words").alias("word")).where("word != ''").distinct().toArrow()["word"]
+    number: dict[str, int] = {}  # bounded by sample_rows, like all that follows
+    for word in sorted(found.to_pylist()):
+        for term in _terms(word):
+            number.setdefault(term, len(number))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = 0
+            for size, rows, terms, counts in term_counts(batch.column(2), number):
+                starts = pa.array(np.searchsorted(rows, np.arange(size + 1)), pa.int32())
+                own = batch.slice(first, size)
+                first += size
+                yield pa.RecordBatch.from_arrays(
+                    [own.column(0), own.column(1), *(pa.ListArray.from_arrays(starts, pa.array(x.astype(np.int32)))
+                                                     for x in (terms, counts))], ["id", "label", "terms", "counts"])
+
+    examples = sample.select("id", "label", "words").mapInArrow(
+        tally, "id bigint, label int, terms array<int>, counts array<int>").toArrow().sort_by("id").combine_chunks()
+    toxic = examples["label"].to_numpy().astype(np.int64)
     if len(np.unique(toxic)) < 2:
         return None
 
-    words = sample["words"].combine_chunks()
-    number: dict[str, int] = {}
-    for word in words.flatten().unique().to_pylist():
-        for term in _terms(word) if word else ():
-            number.setdefault(term, len(number))
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(len(number) + 1, np.int64)
         for batch in batches:
@@ -204,25 +219,26 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str, text: str, label:
     frequency[counted["term"].to_numpy()] = counted["documents"].to_numpy()
     scale = np.log((1 + frequency[-1]) / (1 + frequency)) + 1
 
-    slices = list(term_counts(words, number))
-    firsts = np.cumsum([0, *(size for size, *_ in slices)])
-    rows = np.concatenate([first + own for first, (_, own, _, _) in zip(firsts, slices)])
-    terms, counts = (np.concatenate([own[k] for own in slices]) for k in (2, 3))
-    marked, clean = (np.bincount(terms[toxic[rows] == k], minlength=len(number)) for k in (1, 0))
+    terms, counts = (examples[name].combine_chunks() for name in ("terms", "counts"))
+    starts, terms, counts = terms.offsets.to_numpy(), terms.flatten().to_numpy(), counts.flatten().to_numpy()
+    marks = np.repeat(toxic == 1, np.diff(starts))
+    marked, clean = (np.bincount(terms[marks == k], minlength=len(number)) for k in (True, False))
     scale[:-1] *= _contrast(marked, clean, int(toxic.sum()), int((1 - toxic).sum()))
-    starts, terms, weights = _units(len(toxic), rows, terms, counts, scale)
-    vectors = [(terms[a:b], weights[a:b]) for a, b in zip(starts, starts[1:])]
-    groups: dict[bytes, list[int]] = {}
-    for k, (at, own) in enumerate(vectors):
-        groups.setdefault(at.tobytes() + own.tobytes(), []).append(k)
+    vectors, groups = [], {}
+    for k, (a, b) in enumerate(zip(starts, starts[1:])):
+        _, at, own = _units(1, np.zeros(b - a, np.int64), terms[a:b], counts[a:b], scale)
+        vectors.append((at.astype(np.int32), own.astype(np.float32)))
+        groups.setdefault(hashlib.sha256(vectors[-1][0].tobytes() + vectors[-1][1].tobytes()).digest(), []).append(k)
+    starts = np.cumsum([0, *(len(at) for at, _ in vectors)])
     # Similar vectors lie in the same blocks when sorted by their heaviest term.
     members = sorted(groups.values(), key=lambda own: (int(vectors[own[0]][0][vectors[own[0]][1].argmax()]), own[0]))
-    ids = np.array(sample["id"].to_pylist())
+    ids = np.array(examples["id"].to_pylist())
     model = ToxicityModel(number, scale, BlockMaxIndex([vectors[own[0]] for own in members], len(scale)),
                           np.array([ids[own].min() for own in members]), np.array([toxic[own].sum() for own in members]),
                           np.array([len(own) for own in members]))
     shares, share_labels = np.empty(len(toxic)), toxic
-    nearest = list(model.index.nearest_each(starts, terms, weights, _NEIGHBOURS))
+    nearest = list(model.index.nearest_each(starts, *(np.concatenate([vector[k] for vector in vectors]) for k in (0, 1)),
+                                            _NEIGHBOURS))
     for place, own in enumerate(members):
         for value in (0, 1):
             same = [k for k in own if toxic[k] == value]

@@ -8,7 +8,9 @@ double precision. Equal vectors are compared once.
 
 Defined results: a vector that is null, empty, zero or holds a null or
 non-finite component links with nothing, and so does one whose group is null;
-vectors of different lengths never link.
+vectors of different lengths never link. Null ids are never a group's least one,
+so ``component_id`` is null only where no linked vector has an id; rows with
+equal ids stay apart rows.
 """
 
 from __future__ import annotations
@@ -81,17 +83,20 @@ def near_vectors(rows: DataFrame, id_column: str, vector: str, group: str, thres
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.coalesce(F.col("group").isNotNull() & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
     given = given.withColumn("vector", F.when(usable, F.col("vector")))
+    # Distinct vectors have numbers of their own, as ids can be null or repeat; the checkpoint makes them final.
     nodes = cut_lineage(given.where(F.col("vector").isNotNull()).groupBy("group", "vector")
-                        .agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies")))
-    tiles = pair_tiles(nodes.withColumn("group", F.struct("group", F.size("vector").alias("length"))),
+                        .agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("copies"))
+                        .withColumn("node", F.monotonically_increasing_id()))
+    tiles = pair_tiles(nodes.drop("least").withColumn("group", F.struct("group", F.size("vector").alias("length"))),
                        "group", "node", _TILE_ROWS)
     found = cut_lineage(tiles.groupBy("group", "first", "second").applyInArrow(_tile_links(threshold), _PRODUCT))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     parts = connected_components(nodes.select("node"), found.select(F.col("node").alias("src"), F.col("root").alias("dst")),
-                                 "node")
-    known = nodes.join(links, "node", "left").join(parts, "node")
+                                 "node").join(nodes.select("node", "least"), "node")
+    names = parts.groupBy("component").agg(F.min("least").alias("component_id"))
+    known = nodes.join(links, "node", "left").join(parts.join(names, "component").select("node", "component_id"), "node")
     return (given.join(known, ["group", "vector"], "left")
             .select(F.col("id").alias(id_column),
                     F.coalesce(F.coalesce("links", F.lit(0)) + F.col("copies") - 1, F.lit(0)).cast("bigint").alias("n_links"),
-                    F.coalesce("component", "id").alias("component_id"))
+                    F.coalesce("component_id", "id").alias("component_id"))
             .withColumn("kept", F.col(id_column).eqNullSafe(F.col("component_id"))))

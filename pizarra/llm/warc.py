@@ -153,4 +153,6 @@ def read_archive(index: DataFrame) -> DataFrame:
                     found, held = [], 0
             yield pa.RecordBatch.from_pylist(found, schema)
 
-    return index.repartition("path").sortWithinPartitions("path", "frame", "offset").mapInArrow(read, _RECORD)
+    # One file to a task: the index alone is too small to tell how much is read.
+    files = max(index.select("path").distinct().count(), 1)
+    return index.repartition(files, "path").sortWithinPartitions("path", "frame", "offset").mapInArrow(read, _RECORD)
