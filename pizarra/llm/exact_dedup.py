@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pizarra.sources.tables import cut_lineage
@@ -75,11 +75,15 @@ def repeated_fingerprints(fingerprints: DataFrame, rows: int) -> DataFrame:
     return filters.groupBy("quotient").applyInArrow(_repeated(64 - quotient_bits), "fingerprint bigint")
 
 
+def bare_text(text: Column) -> Column:
+    """The text without ASCII white space, by which copies are told."""
+    return F.translate(F.coalesce(text, F.lit("")), _WHITE_SPACE, "")
+
+
 def exact_duplicates(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     """One row per document: id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``."""
-    bare = F.translate(F.coalesce(F.col(text), F.lit("")), _WHITE_SPACE, "")
     rows = cut_lineage(docs.select(
-        F.col(id_column).alias("id"), F.length(F.coalesce(F.col(text), F.lit(""))).alias("size"), bare.alias("bare"))
+        F.col(id_column).alias("id"), F.length(F.coalesce(F.col(text), F.lit(""))).alias("size"), bare_text(F.col(text)).alias("bare"))
         .select("id", "size", F.xxhash64("bare").alias("fingerprint"), F.octet_length("bare").alias("bytes"),
                 F.sha2("bare", 256).alias("text_sha256")))
     again = rows.join(repeated_fingerprints(rows, rows.count()), "fingerprint", "left_semi")

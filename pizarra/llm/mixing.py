@@ -175,7 +175,7 @@ class Mix:
 
     def draw(self, docs: DataFrame) -> DataFrame:
         """The mixed documents, repeated as often as drawn, by shard and in random order within it."""
-        columns = docs.columns
-        return (self.place(docs).withColumn("_shard", F.explode("shards")).repartition("_shard")
+        rows = docs.select(F.col(self.id), F.col(self.source), F.struct("*").alias("_row"))  # names cannot clash in there
+        return (self.place(rows).withColumn("_shard", F.explode("shards")).repartition("_shard")
                 .sortWithinPartitions("_shard", F.xxhash64(F.lit(self.seed + 2), "_shard", F.col(self.id)))
-                .select(*columns))
+                .select("_row.*"))

@@ -92,21 +92,11 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level token ids of all documents and the bytes decoded from them, as digests."""
-    return token_digests(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
-
-
-def token_digests(docs: DataFrame) -> DataFrame:
-    """Number of ids, and SHA-256 of the packed ids and of the decoded bytes, for each document."""
-    return token_ids(docs).drop("token_ids")
-
-
-def token_ids(docs: DataFrame) -> DataFrame:
-    """Byte-level token ids of each document, with their number and digests to check them by."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = byte_bpe.encode_documents(docs, "text", ranks)
-    return encoded.select("doc_id", "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"),
-                          F.sha2("packed_ids", 256).alias("ids_sha256"),
-                          F.sha2(byte_bpe.decode_ids(F.col("token_ids"), ranks), 256).alias("decoded_sha256"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return byte_bpe.encode_documents(docs, "text", ranks).select(
+        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode_ids(F.col("token_ids"), ranks), 256).alias("decoded_sha256"))
 
 
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -39,9 +40,21 @@ def test_byte_tokens_equal_the_library_and_decode(docs):
 def test_corpus_holds_token_ids(spark, docs):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     library = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT_PATTERN.replace("(?U)", ""), mergeable_ranks=ranks, special_tokens={})
-    for row in corpus_pipeline.encode_texts(spark, docs, "").collect():
-        assert row.token_ids == library.encode_ordinary(TEXTS[row.doc_id] or "")
-        assert row.decoded_sha256 == hashlib.sha256((TEXTS[row.doc_id] or "").encode()).hexdigest()
+    for row in corpus_pipeline.encode_texts(spark, docs.withColumnRenamed("score", "source"), "").collect():
+        assert row.token_ids == library.encode_ordinary(TEXTS[row.doc_id] or "") and row.n_tokens == len(row.token_ids)
+
+
+def test_corpus_keeps_one_copy_of_each_text(spark):
+    # Made-up documents: id 7 belongs to a copy and to a text of its own, one row repeats, and two copies have no id.
+    rows = [(3, FOX), (7, FOX), (7, "a text of its own"), (7, "a text of its own"), (None, "no id here"), (None, "no  id here"),
+            (9, "no id there at all in these words")]
+    docs = spark.createDataFrame([(*row, "x", 1) for row in rows], "doc_id long, text string, block string, target int")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        docs = stage(spark, docs, "")
+        found = sorted(((row.doc_id, (row.text or "").replace(" ", "")) for row in docs.collect()), key=str)
+        assert found == sorted(((k, text.replace(" ", "")) for k, text in (rows[0], rows[2], rows[4], rows[6])), key=str)
+    mixed = mixing.Mix(docs.withColumn("source", F.lit("s")), "doc_id", "source", "text", lambda names: [1])
+    assert mixed.draw(docs.withColumn("source", F.lit("s"))).columns == [*docs.columns, "source"]
 
 
 def test_token_files_round_trip(docs, tmp_path):
@@ -85,9 +98,12 @@ def test_vectors_link_within_groups_only(spark):
     for k in range(200):
         rows.append((k, (rows[k - 3][1] if k % 3 == 0 and k else draw.normal(size=16)) + draw.normal(size=16) * 0.1, k % 2))
     table = [(k, vector.tolist(), group) for k, vector, group in rows] + [
-        (200, None, 0), (201, [0.0] * 16, 0), (202, [None] * 16, 0), (203, [float("nan")] * 16, 1), (204, rows[0][1].tolist(), None)]
+        (200, None, 0), (201, [0.0] * 16, 0), (202, [None] * 16, 0), (203, [float("nan")] * 16, 1), (204, rows[0][1].tolist(), None),
+        (None, [1.0] * 16, 5), (None, [1.0] * 16, 5), (206, [1.01] * 16, 5), (None, [0.5] * 16, 6)]
     found = {r.id: r for r in vector_dedup.near_vectors(spark.createDataFrame(table, "id long, v array<double>, g int"),
                                                         "id", "v", "g", 0.93).collect()}
+    # One entry stands for all rows without an id: the last one read, so these are judged apart.
+    assert (found[206].n_links, found[206].component_id, found[206].kept) == (2, 206, True)
     units = np.array([v / np.linalg.norm(v) for _, v, _ in rows])
     linked = (units @ units.T >= 0.93) & (np.arange(200)[:, None] % 2 == np.arange(200) % 2)
     assert [found[k].n_links for k in range(205)] == [*(linked.sum(axis=1) - 1).tolist(), 0, 0, 0, 0, 0]
