@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pizarra.llm import byte_bpe, exact_dedup, language, mixing, simhash, token_files, toxicity, url_rules, vector_dedup, warc
+from pizarra.llm import (byte_bpe, exact_dedup, language, mixing, passages, phrases, simhash, token_files, toxicity, url_rules,
+                         vector_dedup, warc)
 from pizarra.sources.tables import read_table, run_dir
 
 SITE_RULES = (url_rules.site_rule("net/", "block"), url_rules.site_rule("example.net/en/", "allow"),
@@ -109,3 +110,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     model = language.train(docs.where(~held_out("doc_id")), "doc_id", "text", "lang")
     return language.identify(docs, "text", model).select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def word_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words keep together best."""
+    found = phrases.collocations(read_table(spark, tables_dir, "documents").select("text", "lang"), "text", "lang")
+    return found.withColumnRenamed("language", "lang")
+
+
+def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 50 words that an earlier one has."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return passages.remove_repeated_passages(docs, "doc_id", "text").select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
