@@ -8,9 +8,11 @@ Edges are not compared one by one. Each has an anchor, the least hash among its
 short runs of words, and neighbouring edges mostly share it. Such a path is one
 row. Where all paths with an anchor have the same words, the path does not
 branch and is compared as a whole; only the edges of branching paths become
-rows of their own. Joins with the first place of each path or edge give the
-source of every repeated edge, and edges that follow each other in both
-documents compact to one span. A span counts only when the SHA-256 digests of
+rows of their own. A bitmap of fixed size tells tasks which anchors branch; an
+anchor that shares its bit with one of these costs rows, but changes no result.
+Joins with the first place of each path or edge give the source of every
+repeated edge, and edges that follow each other in both documents compact to
+one span. A span counts only when the SHA-256 digests of
 its words agree at both places.
 
 Defined results: null and empty texts have no words; documents shorter than a
@@ -29,13 +31,16 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pizarra.sources.tables import cut_lineage
+from pizarra.llm.ragged import positions
+from pizarra.sources.tables import cut_lineage, run_dir
 
 _SHORT = 17  # words of the runs that anchors are chosen from
 _BASE = 0x9E3779B97F4A7C15
 _MOST_HASHES = 1 << 19
 _BATCH_ROWS = 1 << 16
 _LAST = 2**63 - 1
+_BITS = 1 << 26  # of the bitmap of branching anchors
+_PLACE = "id bigint, print bigint, start int, size int"
 _DOC = ["id", "print"]  # tells a document, with equal ids by its text
 
 
@@ -93,46 +98,58 @@ def _rows(found: Iterator[tuple], schema: list[tuple[str, pa.DataType]]) -> Iter
         yield batch()
 
 
+def _places(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[tuple]:
+    """Per text with an edge: its id and print, running sums of its words, and the anchors and places of its paths."""
+    texts, short = _Texts(), min(_SHORT, window)
+    for batch in batches:
+        for id_, print_, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            words = text.as_py().split()
+            if len(words) >= window:
+                sums = texts.sums(words)
+                least = _sliding_least(texts.runs(sums, np.arange(len(words) - short + 1), short), window - short + 1)
+                start = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+                yield texts, id_, print_, sums, least[start], start, np.diff(np.append(start, len(least)))
+
+
 def _paths(window: int):
     """Paths of edges with one anchor: its hash, a hash of the path's words, and the path's place."""
-    short = min(_SHORT, window)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        texts = _Texts()
-        for batch in batches:
-            for id_, print_, text in zip(*(batch.column(k) for k in range(3))):
-                words = text.as_py().split()
-                if len(words) < window:
-                    continue
-                sums = texts.sums(words)
-                least = _sliding_least(texts.runs(sums, np.arange(len(words) - short + 1), short), window - short + 1)
-                start = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
-                size = np.diff(np.append(start, len(least)))
-                content = texts.runs(sums, start, size + window - 1) + size.astype(np.uint64)
-                yield (least[start].view(np.int64), content.view(np.int64), np.full(len(start), id_.as_py()),
-                       np.full(len(start), print_.as_py()), start, size)
+        for texts, id_, print_, sums, anchors, start, size in _places(batches, window):
+            content = texts.runs(sums, start, size + window - 1) + size.astype(np.uint64)
+            yield (anchors.view(np.int64), content.view(np.int64), np.full(len(start), id_), np.full(len(start), print_), start, size)
 
     names = [("anchor", pa.int64()), ("content", pa.int64()), ("id", pa.int64()), ("print", pa.int64()), ("start", pa.int32()),
              ("size", pa.int32())]
     return lambda batches: _rows(find(batches), names)
 
 
-def _edges(window: int):
-    """The edges of the paths listed with each document."""
+def _edges(window: int, branching: np.ndarray):
+    """The edges of paths whose anchor has its bit in the bitmap."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        texts = _Texts()
-        for batch in batches:
-            for id_, print_, text, paths in zip(*(batch.column(k) for k in range(4))):
-                sums = texts.sums(text.as_py().split())
-                start = np.concatenate([np.arange(path["start"], path["start"] + path["size"]) for path in paths.as_py()])
-                yield (texts.runs(sums, start, window).view(np.int64), np.full(len(start), id_.as_py()),
-                       np.full(len(start), print_.as_py()), start)
+        for texts, id_, print_, sums, anchors, start, size in _places(batches, window):
+            bit = (anchors & np.uint64(_BITS - 1)).astype(np.int64)
+            some = np.flatnonzero(branching[bit >> 3] >> (bit & 7) & 1)
+            if len(some):
+                at, _ = positions(np.append(start, start[-1] + size[-1]), some)  # edges are numbered like the paths' places
+                yield texts.runs(sums, at, window).view(np.int64), np.full(len(at), id_), np.full(len(at), print_), at
 
     names = [("edge", pa.int64()), ("id", pa.int64()), ("print", pa.int64()), ("start", pa.int32())]
     return lambda batches: _rows(find(batches), names)
 
 
+def _bitmap(anchors: DataFrame) -> np.ndarray:
+    """A bit for each anchor's lowest bits, as bytes; as large for any number of anchors."""
+    bit = F.col("anchor").bitwiseAND(_BITS - 1)
+    held = (anchors.select(F.shiftright(bit, 15).alias("part"), F.bitmap_bit_position(bit.bitwiseAND((1 << 15) - 1) + 1).alias("bit"))
+            .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    found = np.zeros(_BITS // 8, np.uint8)
+    for part, bits in held.collect():
+        found[part << 12:(part + 1) << 12] = np.frombuffer(bits, np.uint8)
+    return found
+
+
 def _digests(window: int):
     """SHA-256 of the words of each listed span."""
 
@@ -193,27 +210,30 @@ def remove_repeated_passages(docs: DataFrame, id_column: str, text: str, window:
     source = F.min(F.struct(*_DOC, "start")).alias("source")
     earlier = F.col("source.id") < F.col("id")
 
-    paths = given.select(*_DOC, "text").mapInArrow(
-        _paths(window), "anchor bigint, content bigint, id bigint, print bigint, start int, size int")
-    anchors = (paths.groupBy("anchor").agg(source, F.max("id").alias("id"), (F.min("content") == F.max("content")).alias("whole"))
-               .where(earlier).drop("id"))
-    repeated = paths.join(anchors, "anchor")
-    branching = repeated.where(~F.col("whole")).groupBy(*_DOC).agg(listed)
-    edges = given.join(branching, _DOC).select(*_DOC, "text", "spans").mapInArrow(
-        _edges(window), "edge bigint, id bigint, print bigint, start int")
-    single = edges.join(edges.groupBy("edge").agg(source), "edge").withColumn("size", F.lit(1))
+    stored, spark = run_dir(docs.sparkSession, "passages"), docs.sparkSession
+    texts = given.select(*_DOC, "text")
+    texts.mapInArrow(_paths(window), f"anchor bigint, content bigint, {_PLACE}").write.parquet(f"{stored}/paths")
+    paths = spark.read.parquet(f"{stored}/paths")
+    anchors = cut_lineage(paths.groupBy("anchor").agg(source, F.max("id").alias("id"), (F.min("content") == F.max("content")).alias("whole"))
+                          .where(earlier).drop("id"))
+    texts.mapInArrow(_edges(window, _bitmap(anchors.where(~F.col("whole")))),
+                     "edge bigint, id bigint, print bigint, start int").write.parquet(f"{stored}/edges")
+    edges = spark.read.parquet(f"{stored}/edges")
+    first = cut_lineage(edges.groupBy("edge").agg(source, F.max("id").alias("id")).where(earlier).drop("id"))
+    # Both joins have a stored side of distinct keys, so that the rows of a frequent key can be dealt to several tasks.
     columns = [*_DOC, "start", "size", "source"]
-    spans = cut_lineage(_compact(repeated.where(F.col("whole") & earlier).select(columns)
-                                 .unionByName(single.where(earlier).select(columns))))
+    spans = cut_lineage(_compact(paths.join(anchors.where("whole"), "anchor").where(earlier).select(columns).unionByName(
+        edges.withColumn("size", F.lit(1)).join(first, "edge").where(earlier).select(columns))))
 
     there = spans.select(F.col("source_id").alias("id"), F.col("source_print").alias("print"),
                          F.col("source_start").alias("start"), "size")
     asked = spans.select(*_DOC, "start", "size").unionByName(there).distinct().groupBy(*_DOC).agg(listed)
-    digests = given.join(asked, _DOC).select(*_DOC, "text", "spans").mapInArrow(
+    # All columns are asked for in both joins with the texts, which then share one shuffle.
+    digests = given.join(asked, _DOC).select(*_DOC, "text", "spans", "name").mapInArrow(
         _digests(window), "id bigint, print bigint, start int, size int, digest binary").distinct()
     at_source = digests.select(*(F.col(name).alias(f"source_{name}") for name in (*_DOC, "start", "digest")), "size")
     equal = (spans.join(digests, [*_DOC, "start", "size"]).join(at_source, ["source_id", "source_print", "source_start", "size"])
              .where(F.col("digest") == F.col("source_digest")).groupBy(*_DOC).agg(listed))
-    found = given.join(equal, _DOC, "left").select("name", "text", "spans").mapInArrow(
+    found = given.join(equal, _DOC, "left").select("name", "text", "spans", *_DOC).mapInArrow(
         _without(window), "name bigint, n_words bigint, n_removed bigint, kept binary")
     return found.select(F.col("name").alias(id_column), "n_words", "n_removed", F.decode("kept", "UTF-8").alias("kept_text"))

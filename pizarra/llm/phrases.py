@@ -24,13 +24,15 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pizarra.llm.ragged import number_words, positions, row_slices
+from pizarra.llm.ragged import number_words
 from pizarra.sources.tables import cut_lineage
 
-_ENDS = ".,;:!?\n\v\f\r"
+#: Lower-cases A-Z and turns the marks that end pieces into a byte that UTF-8 texts never have.
+_BREAK = b"\xff"
+_PIECES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz" + _BREAK * 10)
 _SLICE_WORDS = 1 << 20
 #: Words to a group of edges; a group is held in one task's memory.
 _GROUP_WORDS = 1 << 20
@@ -39,56 +41,60 @@ _FREQUENT = 1 / 2000
 _EDGES = "language string, part int, words array<string>, edges array<int>, counts array<bigint>"
 
 
-def pieces_of(text: Column) -> Column:
-    """The words of a text, A-Z lower-cased, and between them the marks that end pieces."""
-    lower = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.regexp_extract_all(lower, F.lit(r"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]"), F.lit(0))
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str], np.ndarray]]:
+    """Texts of one language at a time: distinct words, and all words as their numbers, with 0 after each piece."""
+    held: dict[str, tuple[dict[bytes, int], list[np.ndarray]]] = {}
+    size = 0
+    for batch in batches:
+        for language, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            words = text.as_py().translate(_PIECES).replace(_BREAK, b" " + _BREAK + b" ").split()
+            numbers, parts = held.setdefault(language, ({_BREAK: 0}, []))
+            for word in set(words).difference(numbers):
+                numbers[word] = len(numbers)
+            parts += np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)), np.zeros(1, np.int64)
+            size += len(words) + 1
+            if size >= _SLICE_WORDS:
+                yield from _joined(held)
+                held, size = {}, 0
+    yield from _joined(held)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[str], np.ndarray, np.ndarray]]:
-    """Per language and slice of a batch: distinct words, the words as indices, and the documents' offsets."""
-    for batch in batches:
-        languages, texts = batch.column(0).dictionary_encode(), batch.column(1)
-        kinds = languages.indices.to_numpy()
-        for first, last in row_slices(texts.offsets.to_numpy(), _SLICE_WORDS):
-            distinct, index, offsets = number_words(texts.slice(first, last - first))
-            names = distinct.to_pylist()
-            for kind in np.unique(kinds[first:last]):
-                at, lengths = positions(offsets, np.flatnonzero(kinds[first:last] == kind))
-                yield languages.dictionary[int(kind)].as_py(), names, index[at], np.cumsum(np.append(0, lengths))
+def _joined(held: dict) -> Iterator[tuple[str, list[str], np.ndarray]]:
+    for language, (numbers, parts) in held.items():
+        yield language, ["", *(word.decode() for word in numbers if word != _BREAK)], np.concatenate(parts)
 
 
 def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many words each language has, under a null word, and those that are frequent in a slice."""
-    for language, names, index, _ in _slices(batches):
+    for language, names, index in _slices(batches):
         counts = np.bincount(index, minlength=len(names))
-        counts[[name in _ENDS for name in names]] = 0
+        counts[0] = 0
         some = np.flatnonzero(counts > counts.sum() * _FREQUENT / 2)
         yield pa.RecordBatch.from_arrays(
             [pa.array([language] * (len(some) + 1)), pa.array([None, *(names[k] for k in some)], pa.string()),
              pa.array(np.append(counts.sum(), counts[some]))], ["language", "word", "n"])
 
 
-def _slice_edges(names: list[str], index: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct edges as rows of three word numbers from 1, 0 after a piece's end, with their counts."""
-    words = np.zeros(len(index) + len(offsets) + 2, np.int64)  # a gap after each document
-    documents = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    words[np.arange(len(index)) + documents] = np.where(np.array([name in _ENDS for name in names], bool)[index], 0, index + 1)
-    first, second, third = words[:-2], words[1:-1], words[2:]
-    base = len(names) + 1
-    keys = ((first * base + second) * base + np.where(second > 0, third, 0))[first > 0]
-    keys, counts = np.unique(keys, return_counts=True)
-    return np.column_stack([keys // base // base, keys // base % base, keys % base]), counts
+def _distinct(rows: np.ndarray, numbers: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct row of word numbers first stands, and which of them each row is."""
+    if numbers ** rows.shape[1] < 2**63:
+        rows = rows @ np.array([numbers ** k for k in range(rows.shape[1])][::-1], np.int64)
+    _, first, place = np.unique(rows, axis=0, return_index=True, return_inverse=True)
+    return first, place.ravel()
 
 
 def _deal_edges(groups: int, frequent: set[str]):
     """Rows of edges by group: all edges of a first word meet in one, those of frequent words are spread."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for language, names, index, offsets in _slices(batches):
-            edges, counts = _slice_edges(names, index, offsets)
-            hashes = np.array([0, *(xxhash.xxh64_intdigest(name) for name in names)], np.uint64)
-            common = np.array([False, *(name in frequent for name in names)])
+        for language, names, index in _slices(batches):
+            first, second, third = index, np.append(index[1:], 0), np.append(index[2:], [0, 0])[:len(index)]
+            # An edge is three word numbers, 0 behind a piece's end.
+            edges = np.column_stack([first, second, np.where(second > 0, third, 0)])[first > 0]
+            at, place = _distinct(edges, len(names))
+            edges, counts = edges[at], np.bincount(place, minlength=len(at))
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64, len(names))
+            common = np.fromiter((name in frequent for name in names), bool, len(names))
             spread = common[edges[:, 0]]
             mixed = hashes[edges[:, 0]] + np.where(spread, hashes[edges[:, 1]] * np.uint64(3), np.uint64(0))
             mixed += np.where(spread & common[edges[:, 1]], hashes[edges[:, 2]] * np.uint64(5), np.uint64(0))
@@ -100,7 +106,7 @@ def _deal_edges(groups: int, frequent: set[str]):
                 used, numbers = np.unique(np.append(0, edges[own]), return_inverse=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([language]), pa.array([int(part[own[0]])], pa.int32()),
-                     pa.array([[names[k - 1] for k in used[1:]]], pa.list_(pa.string())),
+                     pa.array([[names[k] for k in used[1:]]], pa.list_(pa.string())),
                      pa.array([numbers[1:].astype(np.int32)], pa.list_(pa.int32())), pa.array([counts[own]], pa.list_(pa.int64()))],
                     ["language", "part", "words", "edges", "counts"])
 
@@ -126,17 +132,15 @@ def _count_phrases(least: int, frequent: set[str]):
         common = np.array([name in frequent for name in names])
         phrases, sizes, found, inner = [], [], [], []
         for size in (3, 2, 1):
-            keys = np.zeros(len(edges), np.int64)
-            for k in range(size):
-                keys = keys * len(names) + edges[:, k]
-            keys, first, place = np.unique(keys, return_index=True, return_inverse=True)
-            total = np.bincount(place, counts, len(keys)).astype(np.int64)
+            first, place = _distinct(edges[:, :size], len(names))
+            total = np.zeros(len(first), np.int64)
+            np.add.at(total, place, counts)
             own = edges[first]
             whole = own[:, size - 1] > 0
             partial = common[own[:, :size]].all(axis=1) if size < 3 else np.zeros(len(own), bool)
             some = np.flatnonzero(whole & ((total >= least) | partial))
             # The heaviest single edge on from a pair: all of its flow where the path has no branch.
-            onward = np.zeros(len(keys), np.int64)
+            onward = np.zeros(len(first), np.int64)
             np.maximum.at(onward, place[edges[:, 2] > 0], counts[edges[:, 2] > 0])
             phrases += [" ".join(names[k] for k in own[at, :size]) for at in some]
             sizes.append(np.full(len(some), size, np.int32))
@@ -156,7 +160,7 @@ def phrase_counts(docs: DataFrame, text: str, language: str, least: int) -> tupl
     The phrases have columns ``language``, ``phrase``, ``words``, ``n`` and
     ``inner``, which marks pairs inside a path without branches.
     """
-    rows = docs.select(F.coalesce(F.col(language), F.lit("und")).alias("language"), pieces_of(F.col(text)).alias("words"))
+    rows = docs.select(F.coalesce(F.col(language), F.lit("und")).alias("language"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
     seen = cut_lineage(rows.mapInArrow(_frequent_words, "language string, word string, n bigint")
                        .groupBy("language", "word").agg(F.sum("n").alias("n")))
     sizes = seen.where("word is null").select("language", "n")
