@@ -112,6 +112,27 @@ def map_chart_points(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(ok, projections.mercator_y(F.col("latitud"))).alias("y"))
 
 
+#: Deepest zoom level of the density map, and the latitude where its square ends.
+DEEPEST_ZOOM = 8
+MAP_EDGE = 85.0511
+
+
+def map_density_tiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records in each map tile at every zoom level, per dataset.
+
+    Records are counted once, in the tiles of the deepest level. A tile of a
+    level above holds four of the next one, so its counts are sums of those.
+    """
+    placed = typed_readings(spark, base_dir, with_ids=False, columns=("latitud", "longitud")).where(
+        (F.col("latitud") > -MAP_EDGE) & (F.col("latitud") < MAP_EDGE) & (F.col("longitud") >= -180) & (F.col("longitud") < 180))
+    x, y = projections.tile(F.col("longitud"), F.col("latitud"), DEEPEST_ZOOM)
+    deepest = placed.groupBy("dataset_id", x.alias("x"), y.alias("y")).agg(F.count(F.lit(1)).alias("n"))
+    up = F.lit(DEEPEST_ZOOM) - F.col("zoom")
+    return (deepest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(DEEPEST_ZOOM))))
+            .groupBy("dataset_id", "zoom", F.call_function("shiftright", "x", up).alias("tile_x"),
+                     F.call_function("shiftright", "y", up).alias("tile_y")).agg(F.sum("n").alias("n")))
+
+
 def column_value_facets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each attribute's distinct values with unfiltered record counts, for filter menus."""
     typed = typed_readings(spark, base_dir, with_ids=False)
@@ -346,3 +367,11 @@ c AS (SELECT dataset_id, fecha, resultado, count(*) AS n FROM typed
       WHERE fecha IS NOT NULL AND resultado IS NOT NULL GROUP BY 1, 2, 3)
 SELECT *, n / sum(n) OVER (PARTITION BY dataset_id, fecha) AS share FROM c
 """
+
+MAP_DENSITY_TILES_SQL = f"""
+SELECT dataset_id, zoom::INTEGER AS zoom, floor(2 ** zoom * (longitud + 180) / 360)::INTEGER AS tile_x,
+       floor(2 ** zoom * (1 - ln(tan((90 + latitud) * pi() / 360)) / pi()) / 2)::INTEGER AS tile_y, count(*) AS n
+FROM ({TYPED_READINGS_SQL}), range(9) levels(zoom)
+WHERE latitud > -85.0511 AND latitud < 85.0511 AND longitud >= -180 AND longitud < 180
+GROUP BY ALL
+"""

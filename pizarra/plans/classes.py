@@ -9,6 +9,7 @@ one row per key on its small side.
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ STATUS_AS_OF = datetime.date(2026, 6, 30)
 EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}$"
 # Youngest age at which an account may be registered, in years.
 MIN_AGE_YEARS = 8
+#: The day on which the forms of new activities and courses are checked.
+FORM_DAY = "2026-03-10"
 
 
 def distinct_submissions(submissions: DataFrame, *columns: str) -> DataFrame:
@@ -225,18 +228,45 @@ def validate_user_registrations(spark: SparkSession, base_dir: str) -> DataFrame
         "is_valid", F.size("failures") == 0)
 
 
+def _failures(checks: dict[str, Column]) -> Column:
+    """The names of the checks that hold, in their order."""
+    return F.array_compact(F.array(*[F.when(check, F.lit(name)) for name, check in checks.items()]))
+
+
+def _course_checks() -> dict[str, Column]:
+    required = (_blank(F.col("name")) | F.col("start_date").isNull() | F.col("end_date").isNull()
+                | _blank(F.col("cicle")) | _blank(F.col("curricular_scope")) | _blank(F.col("cue")))
+    return {"required": required, "end_before_start": F.col("end_date") < F.col("start_date")}
+
+
 def validate_courses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flag courses with missing required fields or an end before the start."""
     courses = read_table(spark, base_dir, "courses")
-    required = (_blank(F.col("name")) | F.col("start_date").isNull() | F.col("end_date").isNull()
-                | _blank(F.col("cicle")) | _blank(F.col("curricular_scope")) | _blank(F.col("cue")))
-    ends_early = F.coalesce(F.col("end_date") < F.col("start_date"), F.lit(False))
-    failures = F.array_compact(F.array(F.when(required, F.lit("required")),
-                                       F.when(ends_early, F.lit("end_before_start"))))
-    return courses.select("course_id", failures.alias("failures")).withColumn(
+    return courses.select("course_id", _failures(_course_checks()).alias("failures")).withColumn(
         "is_valid", F.size("failures") == 0)
 
 
+#: Fields that the form for a new activity requires.
+ACTIVITY_FIELDS = ("start_date", "end_date", "dataset_id", "description", "objective", "statement_title", "statement")
+
+
+def class_form_check(spark: SparkSession, base_dir: str, as_of: str = FORM_DAY) -> DataFrame:
+    """Every activity and course with the rules of its creation form that it breaks on the day ``as_of``.
+
+    An activity whose form texts are missing breaks the rules about them.
+    """
+    activities = (read_table(spark, base_dir, "activities").select("activity_id", "start_date", "end_date", "dataset_id")
+                  .join(read_table(spark, base_dir, "activity_forms"), "activity_id", "left"))
+    checks = {"required": reduce(lambda a, b: a | b, [_blank(F.col(name)) for name in ACTIVITY_FIELDS]),
+              "no_graph": ~F.coalesce(F.exists("graphs", lambda graph: graph.isNotNull()), F.lit(False)),
+              "end_before_start": F.col("end_date") < F.col("start_date")}
+    courses = _course_checks() | {"start_in_past": F.col("start_date") < F.lit(as_of).cast("date")}
+    return (activities.select(F.lit("activity").alias("kind"), F.col("activity_id").alias("id"), _failures(checks).alias("failures"))
+            .unionByName(read_table(spark, base_dir, "courses").select(
+                F.lit("course").alias("kind"), F.col("course_id").alias("id"), _failures(courses).alias("failures")))
+            .withColumn("is_valid", F.size("failures") == 0))
+
+
 def approx_distinct_submitters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct students per dataset among submissions to activities using it."""
     activities = (read_table(spark, base_dir, "activities").where(F.col("dataset_id").isNotNull())
@@ -370,6 +400,25 @@ SELECT course_id, failures, len(failures) = 0 AS is_valid FROM (
   FROM courses)
 """
 
+CLASS_FORM_CHECK_SQL = """
+SELECT *, len(failures) = 0 AS is_valid FROM (
+  SELECT 'activity' AS kind, activity_id AS id, list_filter([
+    CASE WHEN start_date IS NULL OR end_date IS NULL OR dataset_id IS NULL OR coalesce(trim(description), '') = ''
+           OR coalesce(trim(objective), '') = '' OR coalesce(trim(statement_title), '') = ''
+           OR coalesce(trim(statement), '') = '' THEN 'required' END,
+    CASE WHEN coalesce(len(list_filter(graphs, lambda x: x IS NOT NULL)), 0) = 0 THEN 'no_graph' END,
+    CASE WHEN end_date < start_date THEN 'end_before_start' END], lambda x: x IS NOT NULL) AS failures
+  FROM activities LEFT JOIN activity_forms USING (activity_id)
+  UNION ALL
+  SELECT 'course', course_id, list_filter([
+    CASE WHEN coalesce(trim(name), '') = '' OR start_date IS NULL OR end_date IS NULL
+           OR coalesce(trim(cicle), '') = '' OR coalesce(trim(curricular_scope), '') = ''
+           OR coalesce(trim(cue), '') = '' THEN 'required' END,
+    CASE WHEN end_date < start_date THEN 'end_before_start' END,
+    CASE WHEN start_date < DATE '2026-03-10' THEN 'start_in_past' END], lambda x: x IS NOT NULL)
+  FROM courses)
+"""
+
 TEACHER_UPLOAD_SUMMARY_SQL = """
 WITH lines AS (
   SELECT dataset_id, count(*) AS lines FROM (SELECT DISTINCT dataset_id, row_no FROM health_readings) GROUP BY 1

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pizarra.operators.filters import search_names
+from pizarra.operators.ids import number_rows
 from pizarra.sources.tables import read_table
 
 # Public datasets searched for by the search page, and the page shown.
@@ -96,6 +97,28 @@ def course_dataset_choices(spark: SparkSession, base_dir: str) -> DataFrame:
             .select(*pair, "status", "name", "owner_name", "owner_surname"))
 
 
+def user_dataset_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every user's own datasets ('private') and those shared with them ('protected'), in pages by name.
+
+    Positions come from ranges of rows and their offsets, so a list of any
+    length is ordered by many tasks. Datasets of unknown owners are left out.
+    """
+    shared = (_visibility(spark, base_dir).where(F.col("reason").isin("school", "course"))
+              .select("user_id", "dataset_id", F.lit("protected").alias("list_kind")).distinct())
+    owners = read_table(spark, base_dir, "app_users").select(
+        F.col("user_id").alias("owner_id"), F.col("name").alias("owner_name"), F.col("surname").alias("owner_surname"))
+    named = read_table(spark, base_dir, "uploads").select("dataset_id", "name", "owner_id").join(owners, "owner_id")
+    listed = (named.select(F.col("owner_id").alias("user_id"), F.lit("private").alias("list_kind"), "dataset_id", "name",
+                           "owner_name", "owner_surname")
+              .unionByName(shared.join(named.drop("owner_id"), "dataset_id")))
+    group = ["user_id", "list_kind"]
+    placed = number_rows(listed, group, [F.col("name").asc_nulls_last(), F.col("dataset_id")], "position")
+    page = F.floor((F.col("position") - 1) / PAGE_SIZE).cast("bigint") + 1
+    paged = placed.withColumn("page", page)
+    return (paged.join(paged.groupBy(*group).agg(F.max("page").alias("n_pages")), group)
+            .select("user_id", "list_kind", "position", "page", "n_pages", "dataset_id", "name", "owner_name", "owner_surname"))
+
+
 def paginate(df: DataFrame, order: list, page: int, size: int = PAGE_SIZE) -> DataFrame:
     """One 1-based page in ``order`` with its positions and the page count.
 
@@ -178,3 +201,18 @@ SELECT position::INTEGER AS position, dataset_id, name, owner_name, owner_surnam
        ((SELECT count(*) FROM c) + 9) // 10 AS n_pages
 FROM c WHERE position BETWEEN 11 AND 20
 """
+
+USER_DATASET_LISTS_SQL = f"""
+WITH listed AS (
+  SELECT owner_id AS user_id, 'private' AS list_kind, dataset_id FROM uploads
+  UNION ALL
+  SELECT DISTINCT user_id, 'protected', dataset_id FROM ({DATASET_VISIBILITY_REPORT_SQL}) WHERE reason IN ('school', 'course')),
+placed AS (
+  SELECT l.user_id, list_kind,
+         row_number() OVER (PARTITION BY l.user_id, list_kind ORDER BY u.name COLLATE "C" NULLS LAST, u.dataset_id) AS position,
+         u.dataset_id, u.name, a.name AS owner_name, a.surname AS owner_surname
+  FROM listed l JOIN uploads u USING (dataset_id) JOIN app_users a ON a.user_id = u.owner_id)
+SELECT user_id, list_kind, position, (position - 1) // 10 + 1 AS page,
+       (count(*) OVER (PARTITION BY user_id, list_kind) + 9) // 10 AS n_pages, dataset_id, name, owner_name, owner_surname
+FROM placed
+"""

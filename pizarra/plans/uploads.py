@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pizarra.functions import casts
 from pizarra.functions.sqltext import date_sql, number_sql
 from pizarra.operators.ids import number_by_integer_key, number_rows
+from pizarra.sources.appends import append_delivery, read_deliveries
 from pizarra.sources.csv import read_csv
 from pizarra.sources.datasets import new_dataset_ids, read_stored, write_datasets
 from pizarra.sources.tables import read_table, source_tag, store_dir
@@ -134,6 +135,28 @@ def load_csv_upload(spark: SparkSession, base_dir: str, store: str | None = None
     return stored.select("dataset_id", "record_id", "row_no", *READING_COLUMNS)
 
 
+def append_lines(lines: DataFrame, store: str) -> DataFrame:
+    """Add raw lines to the datasets in ``store`` and return all that is stored there.
+
+    ``lines`` has a ``date_format`` beside each raw line. A line that is stored
+    already stays as it is, so appending twice changes nothing. New lines are
+    numbered after the dataset's greatest ``record_id`` in row order. A failed
+    append leaves the stored lines untouched.
+    """
+    spark = lines.sparkSession
+    stored = read_deliveries(spark, store, TYPED_SCHEMA)
+    fresh = (distinct_lines(lines.select(*RAW_LINE_COLUMNS, "date_format"))
+             .join(stored.select("dataset_id", "row_no"), ["dataset_id", "row_no"], "left_anti"))
+    numbered = number_by_integer_key(type_lines(fresh), ["dataset_id"], "row_no", "record_id",
+                                     block_bits=LINE_BLOCK_BITS, block="line_block")
+    last = stored.groupBy("dataset_id").agg(F.max("record_id").alias("last"))
+    rows = (numbered.join(last, "dataset_id", "left")
+            .withColumn("record_id", F.col("record_id") + F.coalesce("last", F.lit(0)))
+            .select("dataset_id", "record_id", "row_no", *READING_COLUMNS))
+    append_delivery(rows, store)
+    return read_deliveries(spark, store, TYPED_SCHEMA)
+
+
 def _long_fields(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """One row per line and field: (dataset_id, date_format, column_name, text).
 
