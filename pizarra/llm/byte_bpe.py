@@ -156,10 +156,9 @@ def _number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         texts = batch.column(batch.num_columns - 1)
         for start, end in row_slices(texts.offsets.to_numpy()):
             distinct, index, offsets = number_words(texts.slice(start, end - start))
-            places, first = seen.number(distinct.to_pylist())
+            places, first, new = seen.number(distinct)
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(places[index], pa.int32()))
             rows = pa.StructArray.from_arrays([*batch.slice(start, end - start).columns[:-1], lists], batch.schema.names)
-            new = distinct.filter(pa.array(places >= first))
             yield pa.RecordBatch.from_arrays([_as_one(rows), pa.array([first]), _as_one(new)], ["rows", "first", "words"])
 
 

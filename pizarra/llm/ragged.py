@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def number_words(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -43,22 +44,24 @@ class SeenWords:
     When the words take too much memory, all are forgotten and numbering starts anew.
     """
 
-    def __init__(self, most_bytes: int = 1 << 26):
-        self.most, self.held, self.numbers = most_bytes, 0, {}
+    def __init__(self, most_bytes: int = 1 << 24):
+        self.most, self.words = most_bytes, pa.array([], pa.string())
         self.forget()
 
     def forget(self) -> None:
         self.values, self.offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
-    def number(self, words: list[str]) -> tuple[np.ndarray, int]:
-        """The numbers of distinct words, and the first number given out just now."""
-        if self.held > self.most:
-            self.held = 0
-            self.numbers.clear()
-        numbers, first = self.numbers, len(self.numbers)
-        places = np.fromiter((numbers.setdefault(word, len(numbers)) for word in words), np.int64, len(words))
-        self.held += sum(len(words[k]) + 100 for k in np.flatnonzero(places >= first))  # a word's text and its entry
-        return places, first
+    def number(self, words: pa.Array) -> tuple[np.ndarray, int, pa.Array]:
+        """The numbers of distinct words, the first number given out just now, and the words that are new."""
+        if self.words.nbytes > self.most:
+            self.words = self.words[:0]
+        first = len(self.words)
+        places = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy().astype(np.int64)
+        fresh = places < 0
+        new = words.filter(pa.array(fresh))
+        places[fresh] = first + np.arange(len(new))
+        self.words = pa.concat_arrays([self.words, new])
+        return places, first, new
 
     def add(self, first: int, values: np.ndarray, lengths: np.ndarray) -> None:
         """Lists of the words numbered from ``first`` on, joined; number 0 comes first after words were forgotten."""

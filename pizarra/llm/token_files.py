@@ -30,7 +30,10 @@ from pizarra.llm.ragged import SeenWords, gather, number_words, row_slices
 from pizarra.sources.tables import cut_lineage
 
 _FILES = "part int, path string, documents bigint, tokens bigint"
+_TOGETHER = 256  # words encoded in one call
 _NULL_ID = -(2**63)
+#: White space, and the place between a letter and a punctuation mark other than those of contractions and marked tokens.
+_BETWEEN_WORDS = r"[ \n]+|(?=[!-&(-/:-@\[-`{}~])(?<=\p{L})"
 _NONE = np.empty(0, np.uint32)
 
 
@@ -55,27 +58,24 @@ class WordEncoder:
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Token ids of the words seen so far, joined, with their offsets, and the place of each given word in these."""
-        # Other letters can join a following mark, and tokens like <|endoftext|> stand for themselves in one case only.
-        names = [word.lower() if word.isascii() and word.isalpha() else word for word in words.to_pylist()]
-        distinct = list(dict.fromkeys(names))
-        places, first = self.seen.number(distinct)
-        new = [distinct[k] for k in np.flatnonzero(places >= first)]
+        places, first, new = self.seen.number(words)
+        # Only letters up to this one have lower cases alike everywhere; tokens like <|endoftext|> stand for themselves in one case.
+        new = [word.lower() if word.isalpha() and max(word) < "\u0130" else word for word in new.to_pylist()]
         plain = np.fromiter((word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word)
                              for word in new), bool, len(new))
         order, values, lengths = [np.flatnonzero(plain), np.flatnonzero(~plain)], [_NONE], [np.zeros(1, np.int64)]
         for own, encode in zip(order, (self._plain, self._whole)):
-            for start in range(0, len(own), 4096):
-                found, sizes = encode([new[k] for k in own[start:start + 4096]])
+            for start in range(0, len(own), _TOGETHER):
+                found, sizes = encode([new[k] for k in own[start:start + _TOGETHER]])
                 values.append(found)
                 lengths.append(sizes)
         at = np.empty(len(new), np.int64)
         at[np.concatenate(order)] = np.arange(len(new))
         self.seen.add(first, *gather(np.concatenate(values), np.cumsum(np.concatenate(lengths)), at))
-        number = dict(zip(distinct, places.tolist()))
-        return self.seen.values, self.seen.offsets, np.fromiter(map(number.__getitem__, names), np.int64, len(names))
+        return self.seen.values, self.seen.offsets, places
 
     def _plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = np.array(self.plain.encode(" ".join(words), add_special_tokens=False).ids, np.uint32)
+        ids = np.array(self.plain.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
         return ids, np.diff(np.flatnonzero(self.ends[ids]), prepend=-1)
 
     def _whole(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +87,7 @@ def write_tokens(docs: DataFrame, id_column: str, text: str, tokenizer: str, end
     """Write the token files in ascending order of id and return a row per file with its ``base``.
 
     ``tokenizer`` is the JSON text of a tokenizer that lower-cases texts, drops white space and separates words there
-    and between a letter and a full stop or comma, and marks the ends of words. Each word is encoded about once in a task.
+    and between a letter and a punctuation mark, and marks the ends of words. Each word is encoded about once in a task.
     """
     kind = "<u2" if max(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
 
@@ -114,7 +114,7 @@ def write_tokens(docs: DataFrame, id_column: str, text: str, tokenizer: str, end
                                           pa.array([documents]), pa.array([tokens])],
                                          ["part", "path", "documents", "tokens"])
 
-    words = F.split(F.coalesce(F.col("text"), F.lit("")), r"[ \n]+|(?=[.,])(?<=\p{L})")
+    words = F.split(F.coalesce(F.col("text"), F.lit("")), _BETWEEN_WORDS)
     ordered = (docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text).alias("text"))
                .repartitionByRange("id").sortWithinPartitions("id"))
     files = cut_lineage(ordered.select("id", words.alias("words")).mapInArrow(write, _FILES))
