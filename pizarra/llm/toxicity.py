@@ -37,6 +37,7 @@ _BLOCK = 256
 #: Queries whose cosines with all examples are held at a time.
 _QUERIES = 128
 _NEIGHBOURS = 15
+_ROUNDING = 1e-5  # of cosines in single precision
 
 
 def words_of(text: Column) -> Column:
@@ -93,29 +94,30 @@ class BlockMaxIndex:
         for first in range(0, len(starts) - 1, _QUERIES):
             own = starts[first:first + _QUERIES + 1]
             part = slice(own[0], own[-1])
-            for sums in self._cosines(np.repeat(np.arange(len(own) - 1), np.diff(own)), terms[part], weights[part],
-                                      len(own) - 1, count):
-                least = np.partition(sums, -count)[-count]
-                found = np.flatnonzero((sums > 0) & (sums >= least - 1e-11))
-                found = found[np.lexsort((found, -np.round(sums[found], 12)))[:count]]
+            for sums, least in zip(*self._cosines(np.repeat(np.arange(len(own) - 1), np.diff(own)), terms[part], weights[part],
+                                                  len(own) - 1, count)):
+                found = np.flatnonzero(sums >= max(least - _ROUNDING, 1e-12))
+                found = found[np.lexsort((found, -np.round(sums[found], 6)))[:count]]
                 yield found, sums[found]
 
-    def _cosines(self, query: np.ndarray, terms: np.ndarray, weights: np.ndarray, queries: int, count: int) -> np.ndarray:
-        """Cosines of each query with all vectors; those that cannot be among the nearest may be too small."""
+    def _cosines(self, query: np.ndarray, terms: np.ndarray, weights: np.ndarray, queries: int,
+                 count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Cosines of each query with all vectors, where those that cannot be among the nearest may be too small, and a
+        cosine that so many vectors reach."""
         dense, width = self.place[terms] >= 0, self.blocks * _BLOCK
         at, lengths = positions(self.starts, terms[~dense])
         added = self.weights[at] * np.repeat(weights[~dense], lengths)
         sums = np.bincount(np.repeat(query[~dense] * width, lengths) + self.rows[at], added, queries * width)
-        sums = sums.astype(float).reshape(queries, width)
-        frequent = np.zeros((queries, len(self.dense)))
+        sums = sums.astype(np.float32).reshape(queries, width)
+        frequent = np.zeros((queries, len(self.dense)), np.float32)
         frequent[query[dense], self.place[terms[dense]]] = weights[dense]
         bounds = frequent @ self.most + sums.reshape(queries, self.blocks, _BLOCK).max(axis=2)
         least = np.partition(sums, -count, axis=1)[:, -count]
         for block in np.argsort(-bounds.sum(axis=0), kind="stable"):
-            some, part = np.flatnonzero(bounds[:, block] >= least - 1e-11), slice(block * _BLOCK, (block + 1) * _BLOCK)
+            some, part = np.flatnonzero(bounds[:, block] >= least - _ROUNDING), slice(block * _BLOCK, (block + 1) * _BLOCK)
             sums[some, part] += frequent[some] @ self.dense[:, part]
             least[some] = np.maximum(least[some], np.partition(sums[some, part], -count, axis=1)[:, -count])
-        return sums
+        return sums, least
 
 
 @dataclass(frozen=True)
