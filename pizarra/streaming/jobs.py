@@ -7,6 +7,8 @@ micro-batch's aggregates into a stored state table (see
 live in folders the caller names, normally under the cluster's shared folder,
 so a stopped job resumes where it left off. Aggregates are merged by key, so
 the result depends neither on arrival order nor on batch boundaries.
+``files_per_batch`` bounds what a micro-batch reads; without it, one takes all
+files that have arrived.
 """
 
 from __future__ import annotations
@@ -57,10 +59,11 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], che
         raise query.exception()
 
 
-def ingest_submissions(spark: SparkSession, source: str, state: str, checkpoint: str) -> DataFrame:
+def ingest_submissions(spark: SparkSession, source: str, state: str, checkpoint: str,
+                       files_per_batch: int | None = None) -> DataFrame:
     """Distinct submissions and first and last submission time per (user, activity)."""
     schema = spark.read.parquet(source).schema
-    stream = event_stream(spark, source, schema, "resolution_id")
+    stream = event_stream(spark, source, schema, "resolution_id", files_per_batch)
     keys = ["user_id", "activity_id"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -76,10 +79,11 @@ def ingest_submissions(spark: SparkSession, source: str, state: str, checkpoint:
         *keys, "n_submissions", "first_submitted_at", "last_submitted_at")
 
 
-def submissions_per_hour(spark: SparkSession, source: str, state: str, checkpoint: str) -> DataFrame:
+def submissions_per_hour(spark: SparkSession, source: str, state: str, checkpoint: str,
+                         files_per_batch: int | None = None) -> DataFrame:
     """Distinct submissions per activity and hour of submission (event time)."""
     schema = spark.read.parquet(source).schema
-    stream = event_stream(spark, source, schema, "resolution_id")
+    stream = event_stream(spark, source, schema, "resolution_id", files_per_batch)
     keys = ["activity_id", "window_start"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -92,10 +96,11 @@ def submissions_per_hour(spark: SparkSession, source: str, state: str, checkpoin
         *keys, "n")
 
 
-def late_arrivals(spark: SparkSession, source: str, state: str, checkpoint: str) -> DataFrame:
+def late_arrivals(spark: SparkSession, source: str, state: str, checkpoint: str,
+                  files_per_batch: int | None = None) -> DataFrame:
     """Per arrival day: arrivals, arrivals more than a day after the event, greatest delay."""
     schema = spark.read.parquet(source).schema
-    stream = event_stream(spark, source, schema, "resolution_id")
+    stream = event_stream(spark, source, schema, "resolution_id", files_per_batch)
     keys = ["day"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -112,10 +117,11 @@ def late_arrivals(spark: SparkSession, source: str, state: str, checkpoint: str)
         "day", "n", "n_late", "max_delay_seconds")
 
 
-def daily_word_counts(spark: SparkSession, source: str, state: str, checkpoint: str) -> DataFrame:
+def daily_word_counts(spark: SparkSession, source: str, state: str, checkpoint: str,
+                      files_per_batch: int | None = None) -> DataFrame:
     """Content-word occurrences per day of posting, late arrivals counted on their day."""
     schema = spark.read.parquet(source).schema
-    stream = event_stream(spark, source, schema, "post_id")
+    stream = event_stream(spark, source, schema, "post_id", files_per_batch)
     keys = ["day", "word"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -23,7 +23,7 @@ def test_resume_without_loss_or_double_counting(spark):
     first = [_submission(1, 7, 3, 0, 1), _submission(1, 7, 3, 0, 1), _submission(2, 7, 3, 2, 2)]
     second = [_submission(3, 7, 3, 5, 80), _submission(3, 7, 3, 5, 80), _submission(4, 8, 3, 1, 81)]
     spark.createDataFrame(first, SCHEMA).coalesce(1).write.parquet(f"{root}/source", mode="append")
-    run = (spark, f"{root}/source", f"{root}/state", f"{root}/checkpoint")
+    run = (spark, f"{root}/source", f"{root}/state", f"{root}/checkpoint", 1)  # one file to a batch
     after_first = {tuple(r)[:3] for r in jobs.ingest_submissions(*run).collect()}
     assert after_first == {(7, 3, 2)}
     spark.createDataFrame(second, SCHEMA).coalesce(1).write.parquet(f"{root}/source", mode="append")
@@ -55,7 +55,7 @@ def test_batches_of_only_redeliveries_and_snapshots(spark):
                    [_submission(2, 1, 1, 3, 4)], [_submission(3, 2, 1, 3, 5)], [_submission(3, 2, 1, 3, 5)]]
         for rows in batches:
             spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{root}/source", mode="append")
-        got = jobs.ingest_submissions(spark, f"{root}/source", f"{root}/state", f"{root}/checkpoint")
+        got = jobs.ingest_submissions(spark, f"{root}/source", f"{root}/state", f"{root}/checkpoint", files_per_batch=1)
     finally:
         upserts.SNAPSHOT_EVERY = original
     assert {(r.user_id, r.activity_id, r.n_submissions) for r in got.collect()} == {(1, 1, 2), (2, 1, 1)}
