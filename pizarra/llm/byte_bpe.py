@@ -4,8 +4,8 @@ A text is split into words by the tokenizer's pattern. A task encodes each of
 its distinct words about once: a fold over the word's bytes merges the adjacent
 pair of lowest rank until no pair has a rank, looking ranks up in a literal map.
 Documents then take their ids from the words' ids. Nothing is shuffled, and the
-largest unit held in memory is a block of about a quarter of a million words, or
-one longer document.
+largest unit held in memory is a block of about a megabyte of text, or one longer
+document.
 
 Bytes are held as ISO-8859-1 text, one character per byte, because Spark's
 maps and array functions compare text faster than binary values.
@@ -17,20 +17,24 @@ and repeated rows are encoded like any other, one result row per input row.
 from __future__ import annotations
 
 import base64
+import itertools
 import json
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pizarra.llm.ragged import SeenWords, gather, number_words, row_slices
+from pizarra.llm.ragged import SeenWords, gather, row_slices
 
-#: The split pattern published with the rank files; (?U) gives \\s and \\S their Unicode meaning in Java.
-SPLIT_PATTERN = (r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The split pattern published with the rank files.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+_BLOCK_BYTES = 1 << 20
 _PLACES = 512
 _EDGE = "\u0100"  # stands before and after a word; no byte, so no token holds it
 _REST = 1 << 30
@@ -130,8 +134,8 @@ def encode_documents(docs: DataFrame, text: str, ranks: dict[bytes, int], name:
     """
     kept = [field for field in docs.schema if field.name not in (text, name, packed)]
     row = T.StructType([*kept, T.StructField(name, T.ArrayType(T.IntegerType()))])
-    words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
-    blocks = docs.select(*(F.col(f"`{field.name}`") for field in kept), words.alias(name)).mapInArrow(
+    texts = F.coalesce(F.col(text), F.lit("")).alias(name)
+    blocks = docs.select(*(F.col(f"`{field.name}`") for field in kept), texts).mapInArrow(
         _number_blocks, T.StructType([T.StructField("rows", T.ArrayType(row)), T.StructField("first", T.LongType()),
                                       T.StructField("words", T.ArrayType(T.StringType()))]))
     as_bytes = F.transform("words", lambda word: F.decode(F.encode(word, "UTF-8"), _BYTES))
@@ -151,14 +155,19 @@ def encode_documents(docs: DataFrame, text: str, ranks: dict[bytes, int], name:
 
 def _number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents with their words as numbers, and the words not seen in the task before."""
+    # Python's \s holds more characters than Unicode's white space, which the pattern means.
+    pattern = regex.compile(SPLIT_PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
     seen = SeenWords()
     for batch in batches:
-        texts = batch.column(batch.num_columns - 1)
-        for start, end in row_slices(texts.offsets.to_numpy()):
-            distinct, index, offsets = number_words(texts.slice(start, end - start))
-            places, first, new = seen.number(distinct)
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(places[index], pa.int32()))
-            rows = pa.StructArray.from_arrays([*batch.slice(start, end - start).columns[:-1], lists], batch.schema.names)
+        sizes = pc.binary_length(batch.column(batch.num_columns - 1)).to_numpy()
+        for start, end in row_slices(np.cumsum(np.append(0, sizes.astype(np.int64))), _BLOCK_BYTES):
+            own = batch.slice(start, end - start)
+            found = [pattern.findall(text.as_py()) for text in own.columns[-1]]
+            words = pa.array(itertools.chain.from_iterable(found), pa.string()).dictionary_encode()
+            places, first, new = seen.number(words.dictionary)
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()),
+                                             pa.array(places[words.indices.to_numpy()], pa.int32()))
+            rows = pa.StructArray.from_arrays([*own.columns[:-1], lists], batch.schema.names)
             yield pa.RecordBatch.from_arrays([_as_one(rows), pa.array([first]), _as_one(new)], ["rows", "first", "words"])
 
 

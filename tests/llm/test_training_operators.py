@@ -19,7 +19,7 @@ from pizarra.llm import (byte_bpe, exact_dedup, language, links, mixing, simhash
 FOX = "The quick brown fox jumps over the lazy dog near the river bank"
 TEXTS = [FOX, f"{FOX} today", FOX.upper(), "  " + FOX.replace(" ", "\n"), None, "", " \t", "it's 42 naïve cafés, ét\xa0　!",
          "x" * 3000, "日本語 текст 🙂🙂", FOX, "日本語" * 400 + "Donaudampfschiff" * 50,
-         "<|ENDOFTEXT|> <|endoftext|>. T\u0308est, J\u030cx. \u0308a.b,c ΣΑΣ. İI"]
+         "<|ENDOFTEXT|> <|endoftext|>. a\x1c\x1fb \x85\u2028 T\u0308est, J\u030cx. \u0308a.b,c ΣΑΣ. İI"]
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +29,7 @@ def docs(spark):
 
 def test_byte_tokens_equal_the_library_and_decode(docs):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    library = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT_PATTERN.replace("(?U)", ""), mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     rows = byte_bpe.encode_documents(docs, "text", ranks)
     for row in rows.withColumn("back", byte_bpe.decode_ids(rows.token_ids, ranks)).collect():
         text = TEXTS[row.doc_id] or ""
@@ -39,7 +39,7 @@ def test_byte_tokens_equal_the_library_and_decode(docs):
 
 def test_corpus_holds_token_ids(spark, docs):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    library = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT_PATTERN.replace("(?U)", ""), mergeable_ranks=ranks, special_tokens={})
+    library = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     for row in corpus_pipeline.encode_texts(spark, docs.withColumnRenamed("score", "source"), "").collect():
         assert row.token_ids == library.encode_ordinary(TEXTS[row.doc_id] or "") and row.n_tokens == len(row.token_ids)
 
