@@ -51,10 +51,14 @@ class SeenWords:
     def forget(self) -> None:
         self.values, self.offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
 
+    def start_block(self) -> int:
+        """Forget all words if they take too much memory, and return the next number."""
+        if self.words.nbytes > self.most:
+            self.words = pa.array([], pa.string())
+        return len(self.words)
+
     def number(self, words: pa.Array) -> tuple[np.ndarray, int, pa.Array]:
         """The numbers of distinct words, the first number given out just now, and the words that are new."""
-        if self.words.nbytes > self.most:
-            self.words = self.words[:0]
         first = len(self.words)
         places = pc.index_in(words, value_set=self.words).fill_null(-1).to_numpy().astype(np.int64)
         fresh = places < 0

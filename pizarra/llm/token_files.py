@@ -58,6 +58,7 @@ class WordEncoder:
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Token ids of the words seen so far, joined, with their offsets, and the place of each given word in these."""
+        self.seen.start_block()
         places, first, new = self.seen.number(words)
         # Only letters up to this one have lower cases alike everywhere; tokens like <|endoftext|> stand for themselves in one case.
         new = [word.lower() if word.isalpha() and max(word) < "\u0130" else word for word in new.to_pylist()]
