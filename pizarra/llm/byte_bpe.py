@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pizarra.llm.ragged import SeenWords, gather, number_words, row_slices
+from pizarra.llm.ragged import SeenWords, gather, number_words, released, row_slices
 
 #: The split pattern published with the rank files; (?U) gives \\s and \\S their Unicode meaning in Java.
 SPLIT_PATTERN = (r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -139,12 +139,14 @@ def encode_documents(docs: DataFrame, text: str, ranks: dict[bytes, int], name:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = SeenWords()
-        for batch in batches:
+        for batch in released(batches):
             for at in range(batch.num_rows):
                 ids = batch.column(2).slice(at, 1).flatten()
                 seen.add(batch.column(1)[at].as_py(), ids.flatten().to_numpy().astype(np.uint32),
                          np.diff(ids.offsets.to_numpy()))
                 yield _block_rows(batch.column(0).slice(at, 1).flatten(), seen, packed)
+                del ids
+            del batch
 
     return encoded.mapInArrow(look_up, T.StructType([*row.fields, T.StructField(packed, T.BinaryType())]))
 
@@ -152,7 +154,7 @@ def encode_documents(docs: DataFrame, text: str, ranks: dict[bytes, int], name:
 def _number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents with their words as numbers, and the words not seen in the task before."""
     seen = SeenWords()
-    for batch in batches:
+    for batch in released(batches):
         texts = batch.column(batch.num_columns - 1)
         for start, end in row_slices(texts.offsets.to_numpy()):
             distinct, index, offsets = number_words(texts.slice(start, end - start))
@@ -161,6 +163,8 @@ def _number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(places[index], pa.int32()))
             rows = pa.StructArray.from_arrays([*batch.slice(start, end - start).columns[:-1], lists], batch.schema.names)
             yield pa.RecordBatch.from_arrays([_as_one(rows), pa.array([first]), _as_one(new)], ["rows", "first", "words"])
+            del rows, distinct, index, offsets
+        del batch, texts
 
 
 def _as_one(values: pa.Array) -> pa.ListArray:

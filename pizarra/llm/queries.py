@@ -7,12 +7,9 @@ page or vector. Tokenizer files come from the folder in TOKENIZER_DIR.
 from __future__ import annotations
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pizarra.llm import (byte_bpe, exact_dedup, language, mixing, passages, phrases, simhash, token_files, toxicity, url_rules,
                          vector_dedup, warc)
@@ -31,11 +28,6 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@F.arrow_udf(T.LongType())
-def _ids_crc32(ids: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(own.values.to_numpy().astype("<u4").tobytes()) for own in ids], pa.int64())
-
-
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which pages the site rules block or allow."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
@@ -52,8 +44,8 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         files = token_files.write_tokens(read_table(spark, tables_dir, "documents"), "doc_id", "text", file.read(), 1,
                                          run_dir(spark, "tokens"))
-    return token_files.read_tokens(files).select("doc_id", "start", F.size("tokens").cast("bigint").alias("n_tokens"),
-                                                 _ids_crc32("tokens").alias("ids_crc32"))
+    return token_files.read_tokens(files, packed=True).select(
+        "doc_id", "start", (F.octet_length("tokens") / 4).cast("bigint").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
 
 
 def repeating_weights(names: list) -> list[float]:

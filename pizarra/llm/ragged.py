@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def released(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches; memory that they no longer need goes back to the system after each one.
+
+    Python workers stay alive between tasks, several to a core where a stage has
+    several Python steps, and would otherwise keep the memory of their largest
+    batch. A caller that deletes its own names of a batch has all of it freed.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def number_words(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words of a batch, each row's words as indices into them, and the rows' offsets."""
     encoded = lists.flatten().dictionary_encode()

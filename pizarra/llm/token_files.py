@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from pizarra.llm.files import mapped, task_file, writing
-from pizarra.llm.ragged import SeenWords, gather, number_words, row_slices
+from pizarra.llm.ragged import SeenWords, gather, number_words, released, row_slices
 from pizarra.sources.tables import cut_lineage
 
 _FILES = "part int, path string, documents bigint, tokens bigint"
@@ -96,7 +96,7 @@ def write_tokens(docs: DataFrame, id_column: str, text: str, tokenizer: str, end
         encoder, path = WordEncoder(tokenizer), task_file(folder, f".{kind[1:]}")
         documents = tokens = 0
         with writing(f"{path}.bin") as bin_, writing(f"{path}.idx") as idx, writing(f"{path}.doc") as doc:
-            for batch in batches:
+            for batch in released(batches):
                 doc.write(batch.column(0).fill_null(_NULL_ID).to_numpy().astype("<i8").tobytes())
                 texts = batch.column(1)
                 # A batch is worked on in slices of bounded text, so memory does not depend on how long texts are.
@@ -109,7 +109,9 @@ def write_tokens(docs: DataFrame, id_column: str, text: str, tokenizer: str, end
                     idx.write((tokens + ends[:-1] + np.arange(last - first)).astype("<i8").tobytes())
                     bin_.write(ids.tobytes())
                     tokens += len(ids)
+                    del words, index
                 documents += batch.num_rows
+                del batch, texts
             idx.write(np.array([tokens], "<i8").tobytes())
         yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([path]),
                                           pa.array([documents]), pa.array([tokens])],
@@ -123,8 +125,11 @@ def write_tokens(docs: DataFrame, id_column: str, text: str, tokenizer: str, end
     return files.withColumn("base", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
 
 
-def read_tokens(files: DataFrame) -> DataFrame:
-    """The documents of token files: ``doc_id``, ``start`` in the whole sequence, and their ids in ``tokens``."""
+def read_tokens(files: DataFrame, packed: bool = False) -> DataFrame:
+    """The documents of token files: ``doc_id``, ``start`` in the whole sequence, and their ids in ``tokens``.
+
+    ``packed`` ids come as the bytes of little-endian unsigned 32-bit numbers instead of an array.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,14 +138,14 @@ def read_tokens(files: DataFrame) -> DataFrame:
                 tokens, offsets = mapped(file["path"] + ".bin", kind), mapped(file["path"] + ".idx", "<i8")
                 ids = mapped(file["path"] + ".doc", "<i8")
                 for first, last in row_slices(offsets):
-                    part = offsets[first:last + 1]
-                    lists = pa.ListArray.from_arrays(pa.array(part - part[0], pa.int32()),
-                                                     pa.array(tokens[part[0]:part[-1]].astype(np.int32)))
-                    own = ids[first:last]
+                    part, own = offsets[first:last + 1], ids[first:last]
+                    ends, values = (part - part[0]).astype(np.int32), tokens[part[0]:part[-1]].astype("<u4")
+                    lists = (pa.BinaryArray.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(4 * ends), pa.py_buffer(values)])
+                             if packed else pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int32))))
                     yield pa.RecordBatch.from_arrays([pa.array(own, mask=own == _NULL_ID),
                                                       pa.array(part[:-1] + file["base"]), lists],
                                                      ["doc_id", "start", "tokens"])
 
     # One file to a task: files are as large as the partitions that wrote them.
     spread = files.repartition(max(files.count(), 1), "part")
-    return spread.mapInArrow(read, "doc_id bigint, start bigint, tokens array<int>")
+    return spread.mapInArrow(read, f"doc_id bigint, start bigint, tokens {'binary' if packed else 'array<int>'}")
