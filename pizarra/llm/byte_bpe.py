@@ -36,6 +36,7 @@ _EDGE = "\u0100"  # stands before and after a word; no byte, so no token holds i
 _REST = 1 << 30
 _BUCKETS = 1 << 15
 _BYTES = "ISO-8859-1"
+_BATCH_BYTES = 8 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -126,8 +127,11 @@ def encode_documents(docs: DataFrame, text: str, ranks: dict[bytes, int], name:
                      packed: str = "packed_ids") -> DataFrame:
     """Replace the text column by its token ids: an integer array, and the same as little-endian 32-bit numbers.
 
-    All other columns stay, except those that already have the new names.
+    All other columns stay, except those that already have the new names. A batch
+    of words is held several times, in the JVM and in Python, so the session's
+    limit of bytes in an Arrow batch is set to 8 MB.
     """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
     kept = [field for field in docs.schema if field.name not in (text, name, packed)]
     row = T.StructType([*kept, T.StructField(name, T.ArrayType(T.IntegerType()))])
     words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0))
