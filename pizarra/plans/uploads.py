@@ -13,7 +13,7 @@ per-dataset summary is an aggregate with map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pizarra.functions import casts
@@ -172,6 +172,23 @@ PROFILE_SCHEMA = ("dataset_id bigint, column_name string, n bigint, n_int bigint
                   "n_date bigint, n_ts bigint")
 
 
+def type_fits(t: Column, date_format: Column) -> list[Column]:
+    """Aggregates over trimmed texts: how many are present, and how many fit each type."""
+    is_number = t.rlike(casts.NUMBER_PATTERN)
+    is_integer = is_number & ~t.contains(".") & ~t.contains(",")
+    is_stamp = t.contains(":") & casts.parse_timestamp(t, date_format).isNotNull()
+    return [F.count(t).alias("n"), F.count_if(is_integer).alias("n_int"), F.count_if(is_number).alias("n_num"),
+            F.count_if(casts.parse_date(t, date_format).isNotNull()).alias("n_date"), F.count_if(is_stamp).alias("n_ts")]
+
+
+def fitting_type() -> Column:
+    """The first type that fits every present value: int, numeric, date, timestamp, else string."""
+    n = F.col("n")
+    return (F.when(n == 0, "string").when(F.col("n_int") == n, "int")
+            .when(F.col("n_num") == n, "numeric").when(F.col("n_date") == n, "date")
+            .when(F.col("n_ts") == n, "timestamp").otherwise("string"))
+
+
 def column_profile(lines: DataFrame) -> DataFrame:
     """Per dataset and column: present values and how many fit each type, in one pass.
 
@@ -180,26 +197,13 @@ def column_profile(lines: DataFrame) -> DataFrame:
     timestamp, so each value costs one number match and at most two parses.
     """
     long = _long_fields(lines, READING_COLUMNS)
-    t = F.col("text")
-    is_number = t.rlike(casts.NUMBER_PATTERN)
-    is_integer = is_number & ~t.contains(".") & ~t.contains(",")
-    is_stamp = t.contains(":") & casts.parse_timestamp(t, "date_format").isNotNull()
-    return long.groupBy("dataset_id", "column_name").agg(
-        F.count(t).alias("n"),
-        F.count_if(is_integer).alias("n_int"),
-        F.count_if(is_number).alias("n_num"),
-        F.count_if(casts.parse_date(t, "date_format").isNotNull()).alias("n_date"),
-        F.count_if(is_stamp).alias("n_ts"))
+    return long.groupBy("dataset_id", "column_name").agg(*type_fits(F.col("text"), F.col("date_format")))
 
 
 def inferred_types(profile: DataFrame) -> DataFrame:
-    """The first type that fits every present value: int, numeric, date, timestamp, else string."""
-    n = F.col("n")
-    inferred = (F.when(n == 0, "string").when(F.col("n_int") == n, "int")
-                .when(F.col("n_num") == n, "numeric").when(F.col("n_date") == n, "date")
-                .when(F.col("n_ts") == n, "timestamp").otherwise("string"))
-    return profile.select("dataset_id", "column_name", inferred.alias("inferred_type"),
-                          n.alias("n_present"))
+    """One type per dataset and column, with the number of present values."""
+    return profile.select("dataset_id", "column_name", fitting_type().alias("inferred_type"),
+                          F.col("n").alias("n_present"))
 
 
 def cast_audit(profile: DataFrame) -> DataFrame:
