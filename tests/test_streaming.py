@@ -59,3 +59,12 @@ def test_batches_of_only_redeliveries_and_snapshots(spark):
     finally:
         upserts.SNAPSHOT_EVERY = original
     assert {(r.user_id, r.activity_id, r.n_submissions) for r in got.collect()} == {(1, 1, 2), (2, 1, 1)}
+
+
+def test_words_carry_the_columns_of_their_post(spark):
+    from pizarra.plans.posts import remove_stopwords, tokenize
+
+    day = datetime.date(2025, 5, 1)
+    posts = spark.createDataFrame([(1, "La casa roja", day)], "post_id long, full_text string, day date")
+    words = remove_stopwords(tokenize(posts, keep=("day",))).collect()
+    assert {(row.post_id, row.word, row.day) for row in words} == {(1, "casa", day), (1, "roja", day)}
