@@ -74,3 +74,13 @@ def test_no_python_in_cast_plans(spark):
     out = df.select(casts.parse_number("n"), casts.parse_date("d", "f"), casts.parse_timestamp("d", F.col("f")))
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_timestamps_are_matched_once_and_cut_at_their_only_space(spark):
+    texts = {"03/02/2024 10:20:30": "2024-02-03 10:20:30", " 03/02/2024 23:59:59.5 ": "2024-02-03 23:59:59.500000",
+             "03/02/2024  10:20:30": None, "03/02/2024 10:20": None, "x 03/02/2024 10:20:30": None, "03/02/2024": None,
+             "31/02/2024 10:20:30": None, "03/02/2024 10:20:30.1234567": None, "": None, "03/02/2024 24:00:00": None}
+    stamp = casts.parse_timestamp("text", "dd/MM/yyyy")
+    assert "regexp_extract" not in str(stamp)
+    rows = spark.createDataFrame([(text,) for text in texts], "text string").select("text", stamp.alias("stamp")).collect()
+    assert {row.text: None if row.stamp is None else str(row.stamp) for row in rows} == texts
