@@ -68,3 +68,18 @@ def test_words_carry_the_columns_of_their_post(spark):
     posts = spark.createDataFrame([(1, "La casa roja", day)], "post_id long, full_text string, day date")
     words = remove_stopwords(tokenize(posts, keep=("day",))).collect()
     assert {(row.post_id, row.word, row.day) for row in words} == {(1, "casa", day), (1, "roja", day)}
+
+
+def test_state_partitions_follow_the_events_not_the_session(spark, tmp_path):
+    spark.createDataFrame([_submission(1, 7, 3, 0, 1), _submission(1, 7, 3, 0, 1)], SCHEMA).write.parquet(f"{tmp_path}/source")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        got = jobs.submissions_per_hour(spark, f"{tmp_path}/source", f"{tmp_path}/state", f"{tmp_path}/checkpoint").collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "64"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [(r.activity_id, r.n) for r in got] == [(3, 1)]
+    kept = [folder for folder in (tmp_path / "checkpoint/state/0").iterdir() if folder.name.isdigit()]
+    assert len(kept) == spark.sparkContext.defaultParallelism
+    assert all(list(folder.glob("*.changelog")) for folder in kept)
