@@ -25,6 +25,14 @@ from pyspark.sql import types as T
 
 from pizarra.plans.uploads import fitting_type, type_fits
 
+# Stored rows that one task joins or brings together, about.
+ROWS_PER_TASK = 250_000
+
+
+def _tasks(stored: DataFrame) -> int:
+    """How many tasks share a stored table; its files tell the number of rows."""
+    return max(1, -(-stored.count() // ROWS_PER_TASK))
+
 
 def _digest(text: Column) -> Column:
     """128 bits of SHA-256, which tell any number of stored values apart."""
@@ -84,27 +92,30 @@ def import_documents(spark: SparkSession, path: str, store: str, date_format: st
         .withColumn("entity_id", _digest(F.to_json("value")))
     root.select("entity_id").write.parquet(f"{store}/facts")
 
-    links, texts, paths = [], [], []
+    links, entities, texts, paths = [], [], [], []
     for level, kind, rows in _levels(root, docs.schema):
         if level:
             links.append(rows.select(F.lit(level).alias("level"), "parent_id", "position", "entity_id"))
-        leaves = [field.name for field in kind if _is_leaf(field.dataType)]
-        paths += [(_join_path(level, field.name), level, None if field.name in leaves else "object") for field in kind]
+        leaves = {_join_path(level, field.name): F.col("value")[field.name] for field in kind if _is_leaf(field.dataType)}
+        paths += [(path := _join_path(level, field.name), level, None if path in leaves else "object") for field in kind]
         if leaves:
-            fields = F.array(*(F.struct(F.lit(_join_path(level, name)).alias("path"), F.col("value")[name].alias("text"))
-                               for name in leaves))
-            texts.append(rows.select(F.lit(level).alias("level"), "entity_id", F.inline(fields)).where("text IS NOT NULL"))
+            # Equal objects are found as one row each; only those that stay are spread over a row per field.
+            found = rows.select("entity_id", F.array(*map(_digest, leaves.values())).alias("ids")).distinct()
+            fields = F.array(*(F.struct(F.lit(path).alias("path"), F.col("ids")[k].alias("value_id")) for k, path in enumerate(leaves)))
+            entities.append(found.select(F.lit(level).alias("level"), "entity_id", F.inline(fields)).where("value_id IS NOT NULL"))
+            fields = F.array(*(F.struct(F.lit(path).alias("path"), text.alias("text")) for path, text in leaves.items()))
+            texts.append(rows.select(F.inline(fields)).where("text IS NOT NULL"))
     _union(links, spark, "level string, parent_id binary, position int, entity_id binary").distinct() \
         .write.parquet(f"{store}/links")
-    held = _union(texts, spark, "level string, entity_id binary, path string, text string").withColumn("value_id", _digest(F.col("text")))
-    held.select("level", "entity_id", "path", "value_id").distinct().write.parquet(f"{store}/entities")
-    held.select("path", "value_id", "text").distinct().write.parquet(f"{store}/values")
+    _union(entities, spark, "level string, entity_id binary, path string, value_id binary").write.parquet(f"{store}/entities")
+    _union(texts, spark, "path string, text string").distinct() \
+        .select("path", _digest(F.col("text")).alias("value_id"), "text").write.parquet(f"{store}/values")
 
     fits = (spark.read.parquet(f"{store}/values").withColumn("text", F.expr("nullif(trim(text), '')"))
             .groupBy("path").agg(*type_fits(F.col("text"), F.lit(date_format))).select("path", fitting_type().alias("fits")))
-    listed = spark.createDataFrame(paths, "path string, level string, type string")  # as many rows as the shape has fields
-    listed.join(fits, "path", "left").select("path", "level", F.coalesce("type", "fits", F.lit("string")).alias("type")) \
-        .coalesce(1).write.parquet(f"{store}/paths")
+    types = {row.path: row.fits for row in fits.collect()}  # as many rows as the shape has fields
+    listed = [(path, level, kind or types.get(path, "string")) for path, level, kind in paths]
+    spark.createDataFrame(listed, "path string, level string, type string").coalesce(1).write.parquet(f"{store}/paths")
 
 
 def rebuild_rows(spark: SparkSession, store: str, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
@@ -124,7 +135,11 @@ def rebuild_rows(spark: SparkSession, store: str, columns: Mapping[str, tuple[st
 
     for path, _ in columns.values():
         reach(levels.get(path, ""))
-    links, held = spark.read.parquet(f"{store}/links"), spark.read.parquet(f"{store}/entities")
+    links, held, values = (spark.read.parquet(f"{store}/{name}") for name in ("links", "entities", "values"))
+    # One text may stand in a large part of all objects. So the texts, which are all different, are what a task
+    # holds in memory, and the objects pass by them; these are then dealt out by their own ids.
+    values = values.repartition(_tasks(values), "path", "value_id").hint("shuffle_hash")
+    shares = _tasks(held)
     rows = spark.read.parquet(f"{store}/facts").withColumnRenamed("entity_id", "_id0")
     for k, level in enumerate(wanted):
         if level:
@@ -134,7 +149,7 @@ def rebuild_rows(spark: SparkSession, store: str, columns: Mapping[str, tuple[st
         own = {name: path for name, (path, _) in columns.items() if levels.get(path) == level}
         if own:
             texts = (held.where((F.col("level") == level) & F.col("path").isin(*own.values()))
-                     .join(spark.read.parquet(f"{store}/values"), ["path", "value_id"]))
+                     .join(values, ["path", "value_id"]).repartition(shares, "entity_id"))
             rows = rows.join(texts.groupBy(F.col("entity_id").alias(f"_id{k}")).agg(
                 *(F.max(F.when(F.col("path") == path, F.col("text"))).alias(name) for name, path in own.items())), f"_id{k}", "left")
     return rows.select(*((F.col(f"`{name}`") if path in levels else F.lit(None)).cast(kind).alias(name)

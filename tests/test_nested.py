@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from pizarra.plans import nested
 from pizarra.plans.nested import import_documents, rebuild_rows
 
 
@@ -44,3 +45,11 @@ def test_broken_lines_are_kept_and_an_empty_upload_has_no_rows(spark, tmp_path):
     assert _rows(rebuild_rows(spark, store, {"a": ("a", "int"), "broken": ("_corrupt_record", "string")})) == [(1, None), (None, '{"a": ')]
     (tmp_path / "none").mkdir()
     assert rebuild_rows(spark, _stored(spark, tmp_path / "none", []), {"a": ("a", "int")}).count() == 0
+
+
+def test_objects_that_share_a_text_are_not_sorted_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(nested, "ROWS_PER_TASK", 100)
+    store = _stored(spark, tmp_path, [{"id": k, "kind": "same"} for k in range(300)])
+    rows = rebuild_rows(spark, store, {"id": ("id", "int"), "kind": ("kind", "string")})
+    assert "ShuffledHashJoin" in rows._jdf.queryExecution().executedPlan().toString()
+    assert _rows(rows) == sorted(((k, "same") for k in range(300)), key=str)
