@@ -7,6 +7,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -37,6 +38,17 @@ def test_byte_tokens_equal_the_library_and_decode(docs):
         assert bytes(row.back) == text.encode() and row.score == "a"
 
 
+def test_encoder_rows_stay_small():
+    # Made-up words: one block of 200,000, half of them distinct.
+    texts = pa.array([[f"w{(k * 50 + i) % 100_000}" for i in range(50)] for k in range(4000)])
+    parts = list(byte_bpe._number_blocks(iter([pa.RecordBatch.from_arrays([pa.array(range(4000)), texts], ["doc_id", "words"])])))
+    assert max(part.nbytes for part in parts) < 1 << 19
+    words = [word for part in parts for word in part["words"][0].as_py()]
+    rows = [row for part in parts for row in part["rows"][0].as_py()]
+    assert len(words) == 100_000
+    assert [(row["doc_id"], [words[k] for k in row["words"]]) for row in rows] == list(enumerate(texts.to_pylist()))
+
+
 def test_corpus_holds_token_ids(spark, docs):
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     library = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT_PATTERN.replace("(?U)", ""), mergeable_ranks=ranks, special_tokens={})
